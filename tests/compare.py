@@ -18,7 +18,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, dt.datetime):
@@ -44,9 +44,41 @@ def duck_rows(sql: str, data_dir: str, tables=None) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _shape(row):
+    """Row with floats blanked, and the floats in order."""
+    key, floats = [], []
+    for v in row:
+        if isinstance(v, float):
+            key.append("~")
+            floats.append(v)
+        else:
+            key.append(v)
+    return tuple(key), tuple(floats)
+
+
+def _close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6) for x, y in zip(a, b))
+
+
 def assert_same(df, sql: str, data_dir: str) -> None:
     got, want = spark_rows(df), duck_rows(sql, data_dir)
     missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+    if missing or extra:
+        # Rows differing only in float rounding are paired up and accepted.
+        left: dict = {}
+        for row, n in missing.items():
+            k, f = _shape(row)
+            left.setdefault(k, []).extend([f] * n)
+        unmatched = []
+        for row, n in extra.items():
+            k, f = _shape(row)
+            for _ in range(n):
+                cands = left.get(k, [])
+                hit = next((i for i, g in enumerate(cands) if _close(f, g)), None)
+                if hit is None:
+                    unmatched.append(row)
+                else:
+                    cands.pop(hit)
+        rest = [k for k, v in left.items() for _ in v]
+        assert not unmatched and not rest, (
+            f"{len(rest)} missing, {len(unmatched)} extra; e.g. missing {rest[:3]} extra {unmatched[:3]}")
