@@ -191,12 +191,12 @@ def load_files(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, tabl
     ranks = spark.createDataFrame([(a, seq_base + i + 1) for i, a in enumerate(batch.files)], "arquivo string, _seq long")
     counts = file_counts(batch, inserted, state)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    ledger = (batch.status.select("arquivo", "status")
+    counts = counts.withColumn("submitted", F.col("duplicate") + F.col("inserted"))
+    ledger = (batch.status.select("arquivo", "status", F.col("data_lines").alias("_lines"))
               .join(ranks.withColumnRenamed("_seq", "seq"), "arquivo")
-              .join(counts.select("arquivo", (F.col("rows_read") - F.col("filtered") - F.col("invalid")
-                                              - F.col("quarantined")).alias("submitted"), "inserted"),
-                    "arquivo", "left")
-              .fillna(0, ["submitted", "inserted"])
+              .join(counts, "arquivo", "left")
+              .withColumn("rows_read", F.coalesce("rows_read", "_lines"))
+              .fillna(0, ["filtered", "invalid", "quarantined", "duplicate", "submitted", "inserted"])
               .withColumn("load_id", F.lit(load_id)).withColumn("loaded_at", F.lit(now).cast("timestamp_ntz")))
     table.record_files(ledger)
     table.record_quarantine(batch.quarantined().select("arquivo", "linha", "reason").withColumn("load_id", F.lit(load_id)))
@@ -226,3 +226,14 @@ def annual_rebuild(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame,
     """Rebuild the table from the yearly archives before as_of's year."""
     load_files(spark, arquivos, linhas, table_path, annual_files(arquivos, as_of), state, time_format, rebuild=True)
     return HotspotTable(spark, table_path).read()
+
+
+def replayed_table(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, files: list[str],
+                   state: str = STATE, time_format: str = TIME_FORMAT) -> DataFrame:
+    """The table that loading ``files`` in order into an empty table produces, without writing it.
+
+    Equal, row for row, to applying the loads one by one; analyses that need
+    the stored table of a known file sequence can read this instead.
+    """
+    batch = read_batch(spark, arquivos, linhas, files, state, time_format)
+    return new_rows(batch, None, 0).select("id", *STORED_COLUMNS, "source_file")

@@ -44,13 +44,27 @@ def build_session(master: str | None = None, app_name: str = "brasa", **extra: s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by spark.checkpoint.dir (must be set)."""
+    """The cluster-wide folder for work tables: spark.checkpoint.dir.
+
+    When the session names none, the warehouse folder is used, which on a
+    cluster also lives on shared storage.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the session's checkpoint folder, or ``fallback`` when it names none."""
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(fallback)
+    spark.conf.set("spark.checkpoint.dir", fallback)
+    return fallback
+
+
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/brasa-{label}-{uuid.uuid4().hex[:12]}"

@@ -23,6 +23,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -41,6 +42,9 @@ CELL_DEGREES = 0.1
 
 LEDGER_SCHEMA = StructType([
     StructField("arquivo", StringType()), StructField("seq", LongType()), StructField("status", StringType()),
+    StructField("rows_read", LongType()), StructField("filtered", LongType()), StructField("invalid", LongType()),
+    StructField("quarantined", LongType()), StructField("duplicate", LongType()),
+    StructField("no_state_rows", BooleanType()),
     StructField("submitted", LongType()), StructField("inserted", LongType()),
     StructField("load_id", StringType()), StructField("loaded_at", TimestampNTZType()),
     StructField("version", LongType()),
@@ -139,11 +143,13 @@ class HotspotTable:
         return self.rows_in_months(months).select("lat", "lon", "data")
 
     def max_load_seq(self) -> int:
-        """Highest load sequence number stored in ids (0 for an empty table)."""
+        """Highest load sequence number used by ids or the ledger (0 for an empty table)."""
         if not self.exists():
             return 0
         row = self.read().agg(F.max("id").alias("m")).first()
-        return 0 if row.m is None else int(row.m) >> LINE_BITS
+        from_ids = 0 if row.m is None else int(row.m) >> LINE_BITS
+        led = self.ledger().agg(F.max("seq").alias("s")).first()
+        return max(from_ids, 0 if led.s is None else int(led.s))
 
     def _write_rows(self, rows: DataFrame, version: int, mode: str) -> None:
         out = clustered(with_partitions(rows.select(*TABLE_COLUMNS, "source_file")))
