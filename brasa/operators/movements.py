@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brasa.session import broadcast_checked
+from brasa.session import lookup
 
 
 def dedupe_movements(movements: DataFrame) -> DataFrame:
@@ -53,9 +53,9 @@ def movement_log_audit(movements: DataFrame, processo: DataFrame, area: DataFram
     whole = movements.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("movimento_id").alias("movements"))
     whole = whole.withColumn("repeated_rows", F.col("rows") - F.col("movements"))
     mov = dedupe_movements(movements)
-    areas = broadcast_checked(area.select(F.col("area_id").alias("_area")).distinct())
-    users = broadcast_checked(usuario.select(F.col("usuario_id").alias("_user")).distinct())
-    statuses = broadcast_checked(status_names(codes).select(F.col("status_processo_id").alias("_status")))
+    areas = lookup(area.select(F.col("area_id").alias("_area")).distinct())
+    users = lookup(usuario.select(F.col("usuario_id").alias("_user")).distinct())
+    statuses = lookup(status_names(codes).select(F.col("status_processo_id").alias("_status")))
     cases = processo.select(F.col("processo_id").alias("_case")).distinct()
 
     flagged = (
@@ -129,7 +129,7 @@ def area_backlog_current(movements: DataFrame, area: DataFrame) -> DataFrame:
     per_case = cur.groupBy("area_id", "processo_id").agg(F.min("data_hora").alias("t"))
     per_area = per_case.groupBy("area_id").agg(
         F.count("processo_id").cast("bigint").alias("cases"), F.min("t").alias("oldest_at"))
-    names = broadcast_checked(area.select("area_id", "sigla").dropDuplicates(["area_id"]))
+    names = lookup(area.select("area_id", "sigla").dropDuplicates(["area_id"]))
     return per_area.join(names, "area_id", "left").select("area_id", "sigla", "cases", "oldest_at")
 
 
@@ -140,7 +140,7 @@ def user_workload_current(movements: DataFrame, usuario: DataFrame) -> DataFrame
     per_case = cur.groupBy("usuario_id", "processo_id").agg(F.max("data_hora").alias("t"))
     per_user = per_case.groupBy("usuario_id").agg(
         F.count("processo_id").cast("bigint").alias("cases"), F.max("t").alias("latest_at"))
-    names = broadcast_checked(usuario.select("usuario_id", "nome").dropDuplicates(["usuario_id"]))
+    names = lookup(usuario.select("usuario_id", "nome").dropDuplicates(["usuario_id"]))
     return per_user.join(names, "usuario_id", "left").select("usuario_id", "nome", "cases", "latest_at")
 
 

@@ -16,16 +16,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasa.operators.hotspots import KEY, STORED_COLUMNS, clean_rows, first_per_key, flag_rows, quarantine_rows
 from brasa.params import AS_OF, STATE, TIME_FORMAT
-from brasa.session import broadcast_checked, use_utc
+from brasa.session import use_utc
 from brasa.sinks.hotspot_table import LINE_BITS, HotspotTable
-from brasa.sources.feed import accepted_files, file_load_status, parse_lines
+from brasa.sources.feed import accepted_files, file_facts, file_load_status, parse_lines
 
 GRAIN_PREFIX = {"anual": "focos_br_todos-sats_", "mensal": "focos_mensal_br_", "diario": "focos_diario_br_"}
 GRAIN_SUFFIX = {"anual": ".zip", "mensal": ".csv", "diario": ".csv"}
@@ -98,6 +99,11 @@ class Batch:
     files: list[str]
     status: DataFrame  # one row per file
     flagged: DataFrame  # every data line of accepted files, typed and flagged, with _rank
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
     def clean(self) -> DataFrame:
         return clean_rows(self.flagged)
@@ -120,10 +126,13 @@ def read_batch(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, file
     # The name list is pushed into the scans, so only these files' lines are read.
     lines = linhas.where(F.col("arquivo").isin(names))
     landed = arquivos.where(F.col("arquivo").isin(names))
-    status = file_load_status(landed, lines)
-    accepted = accepted_files(landed, lines)
-    parsed = parse_lines(lines, accepted).join(broadcast_checked(ranks), "arquivo")
-    return Batch(names, status, flag_rows(parsed, state, time_format))
+    # Per-file facts, statuses and the flagged lines are each computed once per load.
+    facts = file_facts(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    status = file_load_status(landed, lines, facts).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = accepted_files(landed, lines, status)
+    parsed = parse_lines(lines, accepted.join(ranks, "arquivo"))
+    flagged = flag_rows(parsed, state, time_format).persist(StorageLevel.MEMORY_AND_DISK)
+    return Batch(names, status, flagged, [facts, status, flagged])
 
 
 def new_rows(batch: Batch, table: HotspotTable | None, seq_base: int) -> DataFrame:
@@ -200,6 +209,7 @@ def load_files(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, tabl
               .withColumn("load_id", F.lit(load_id)).withColumn("loaded_at", F.lit(now).cast("timestamp_ntz")))
     table.record_files(ledger)
     table.record_quarantine(batch.quarantined().select("arquivo", "linha", "reason").withColumn("load_id", F.lit(load_id)))
+    batch.release()
     return LoadResult(table, load_id, seq_base, batch.files)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,28 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup only after checking its size; otherwise join by shuffle."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    """Broadcast a lookup only after checking its size; otherwise join by shuffle.
+
+    The lookup is cached while it is counted, so the broadcast reuses the
+    rows instead of computing them again.
+    """
+    small = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    small.unpersist()
     return df
+
+
+_LOOKUPS: dict[tuple[int, int], DataFrame] = {}
+
+
+def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """:func:`broadcast_checked` for lookups read from source tables, checked once per plan.
+
+    Lookups (areas, users, code lists, places) are immutable inputs of a run;
+    equal plans share one cached, checked copy.
+    """
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = broadcast_checked(df, max_rows)
+    return _LOOKUPS[key]

@@ -61,9 +61,9 @@ def _required_for(grao):
         F.array(*map(F.lit, RECENT_REQUIRED)))
 
 
-def file_headers(arquivos: DataFrame, linhas: DataFrame) -> DataFrame:
+def file_headers(arquivos: DataFrame, linhas: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Per landed file with lines: grain, encoding, header names and missing names."""
-    facts = file_facts(linhas)
+    facts = file_facts(linhas) if facts is None else facts
     files = arquivos.select("arquivo", "grao", "periodo", "recebido_em")
     header = split_csv_line(decode_line(F.col("header_raw"), F.col("encoding")))
     with_names = facts.join(files, "arquivo").withColumn("header", header)
@@ -77,10 +77,10 @@ def feed_header_validate(arquivos: DataFrame, linhas: DataFrame) -> DataFrame:
     return file_headers(arquivos, linhas).select("arquivo", "missing", "accepted")
 
 
-def file_load_status(arquivos: DataFrame, linhas: DataFrame) -> DataFrame:
+def file_load_status(arquivos: DataFrame, linhas: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """One status per landed file: corrupt, no_member, no_lines, missing_columns or accepted."""
     zips = zip_member_resolve(arquivos).select("arquivo", F.col("status").alias("_zip"))
-    heads = file_headers(arquivos, linhas).select("arquivo", "lines", "accepted", "encoding", "header",
+    heads = file_headers(arquivos, linhas, facts).select("arquivo", "lines", "accepted", "encoding", "header",
                                                   "header_linha")
     joined = arquivos.join(zips, "arquivo", "left").join(heads, "arquivo", "left")
     status = (F.when(F.col("_zip").isin("corrupt", "no_member"), F.col("_zip"))
@@ -92,9 +92,10 @@ def file_load_status(arquivos: DataFrame, linhas: DataFrame) -> DataFrame:
                          data_lines.alias("data_lines"), "encoding", "header", "header_linha")
 
 
-def accepted_files(arquivos: DataFrame, linhas: DataFrame) -> DataFrame:
+def accepted_files(arquivos: DataFrame, linhas: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Accepted files with what parsing needs: encoding and field positions."""
-    st = file_load_status(arquivos, linhas).where(F.col("status") == "accepted")
+    status = file_load_status(arquivos, linhas) if status is None else status
+    st = status.where(F.col("status") == "accepted")
     cols = [F.col(c) for c in ("arquivo", "grao", "periodo", "recebido_em", "encoding", "header_linha")]
     positions = []
     for i, out in enumerate(PARSED_FIELDS):
@@ -115,7 +116,10 @@ def parse_lines(linhas: DataFrame, files: DataFrame) -> DataFrame:
     with_fields = joined.withColumn("_fields", fields)
     ok = F.size("_fields") == F.col("_width")
     named = [null_if_token(F.try_element_at("_fields", F.col(f"_pos_{out}"))).alias(out) for out in PARSED_FIELDS]
-    return with_fields.select("arquivo", "linha", "grao", "periodo", "recebido_em", ok.alias("_fields_ok"), *named)
+    known = {"arquivo", "grao", "periodo", "recebido_em", "encoding", "header_linha", "_width"}
+    extra = [c for c in files.columns if c not in known and not c.startswith("_pos_")]
+    return with_fields.select("arquivo", "linha", "grao", "periodo", "recebido_em", *extra,
+                              ok.alias("_fields_ok"), *named)
 
 
 def feed_rows_parse(arquivos: DataFrame, linhas: DataFrame) -> DataFrame:
