@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from brasa.operators.hotspots import KEY, STORED_COLUMNS, clean_rows, first_per_key, flag_rows, quarantine_rows
 from brasa.params import AS_OF, STATE, TIME_FORMAT
-from brasa.session import use_utc
-from brasa.sinks.hotspot_table import LINE_BITS, HotspotTable
-from brasa.sources.feed import accepted_files, file_facts, file_load_status, parse_lines
+from brasa.session import materialize_small, use_utc
+from brasa.sinks.hotspot_table import LEDGER_SCHEMA, LINE_BITS, HotspotTable
+from brasa.sources.feed import accepted_files, file_load_status, parse_lines
 
 GRAIN_PREFIX = {"anual": "focos_br_todos-sats_", "mensal": "focos_mensal_br_", "diario": "focos_diario_br_"}
 GRAIN_SUFFIX = {"anual": ".zip", "mensal": ".csv", "diario": ".csv"}
@@ -100,6 +100,14 @@ class Batch:
     status: DataFrame  # one row per file
     flagged: DataFrame  # every data line of accepted files, typed and flagged, with _rank
     cached: list[DataFrame] = field(default_factory=list)
+    _months: list[tuple[int, int]] | None = None
+
+    def months(self) -> list[tuple[int, int]]:
+        """(year, month) of the clean rows: the table partitions this load touches."""
+        if self._months is None:
+            rows = self.clean().select(F.year("data").alias("y"), F.month("data").alias("m")).distinct().collect()
+            self._months = [(r.y, r.m) for r in rows]  # bounded by the calendar span of the files
+        return self._months
 
     def release(self) -> None:
         for df in self.cached:
@@ -126,21 +134,20 @@ def read_batch(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, file
     # The name list is pushed into the scans, so only these files' lines are read.
     lines = linhas.where(F.col("arquivo").isin(names))
     landed = arquivos.where(F.col("arquivo").isin(names))
-    # Per-file facts, statuses and the flagged lines are each computed once per load.
-    facts = file_facts(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    status = file_load_status(landed, lines, facts).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = accepted_files(landed, lines, status)
-    parsed = parse_lines(lines, accepted.join(ranks, "arquivo"))
+    # Per-file statuses (one row per file) are computed in one pass over the
+    # lines and kept on the driver; the flagged lines are cached for the load.
+    status = materialize_small(file_load_status(landed, lines))
+    accepted = materialize_small(accepted_files(landed, lines, status).join(ranks, "arquivo"))
+    parsed = parse_lines(lines, accepted)
     flagged = flag_rows(parsed, state, time_format).persist(StorageLevel.MEMORY_AND_DISK)
-    return Batch(names, status, flagged, [facts, status, flagged])
+    return Batch(names, status, flagged, [flagged])
 
 
 def new_rows(batch: Batch, table: HotspotTable | None, seq_base: int) -> DataFrame:
     """First rows whose key the table lacks, with ids and their source file."""
     firsts = batch.first_rows()
     if table is not None and table.exists():
-        touched = firsts.select(F.year("data").alias("year"), F.month("data").alias("month"))
-        firsts = firsts.join(table.keys_in_months(touched), KEY, "left_anti")
+        firsts = firsts.join(table.keys_in_months(batch.months()), KEY, "left_anti")
     seq = F.lit(seq_base) + F.col("_rank")
     ident = F.shiftleft(seq, LINE_BITS).bitwiseOR(F.col("linha"))
     return firsts.withColumn("id", ident).withColumn("source_file", F.col("arquivo"))
@@ -197,17 +204,17 @@ def load_files(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, tabl
     else:
         table.append(rows)
     inserted = inserted_by_file(table, batch)
-    ranks = spark.createDataFrame([(a, seq_base + i + 1) for i, a in enumerate(batch.files)], "arquivo string, _seq long")
-    counts = file_counts(batch, inserted, state)
+    counts = {r.arquivo: r for r in file_counts(batch, inserted, state).collect()}  # one row per file
+    seqs = {a: seq_base + i + 1 for i, a in enumerate(batch.files)}
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    counts = counts.withColumn("submitted", F.col("duplicate") + F.col("inserted"))
-    ledger = (batch.status.select("arquivo", "status", F.col("data_lines").alias("_lines"))
-              .join(ranks.withColumnRenamed("_seq", "seq"), "arquivo")
-              .join(counts, "arquivo", "left")
-              .withColumn("rows_read", F.coalesce("rows_read", "_lines"))
-              .fillna(0, ["filtered", "invalid", "quarantined", "duplicate", "submitted", "inserted"])
-              .withColumn("load_id", F.lit(load_id)).withColumn("loaded_at", F.lit(now).cast("timestamp_ntz")))
-    table.record_files(ledger)
+    records = []
+    for st in batch.status.collect():
+        c = counts.get(st.arquivo)
+        values = ([c.rows_read, c.filtered, c.invalid, c.quarantined, c.duplicate, c.no_state_rows,
+                   c.duplicate + c.inserted, c.inserted] if c is not None
+                  else [st.data_lines, 0, 0, 0, 0, None, 0, 0])
+        records.append((st.arquivo, seqs[st.arquivo], st.status, *values, load_id, now, None))
+    table.record_files(spark.createDataFrame(records, LEDGER_SCHEMA))
     table.record_quarantine(batch.quarantined().select("arquivo", "linha", "reason").withColumn("load_id", F.lit(load_id)))
     batch.release()
     return LoadResult(table, load_id, seq_base, batch.files)
@@ -219,11 +226,10 @@ def inserted_by_file(table: HotspotTable, batch: Batch) -> DataFrame:
     Counting what the table holds (rather than what one attempt wrote) keeps
     the counts right when a load is resumed after a crash.
     """
-    touched = batch.clean().select(F.year("data").alias("year"), F.month("data").alias("month"))
-    stored = (table.rows_in_months(touched).where(F.col("source_file").isin(batch.files))
-              .groupBy(F.col("source_file").alias("arquivo")).agg(F.count(F.lit(1)).alias("inserted")))
-    names = table.spark.createDataFrame([(a,) for a in batch.files], "arquivo string")
-    return names.join(stored, "arquivo", "left").select("arquivo", F.coalesce("inserted", F.lit(0)).alias("inserted"))
+    stored = (table.rows_in_months(batch.months()).where(F.col("source_file").isin(batch.files))
+              .groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect())  # one row per file
+    counts = {r.source_file: r.n for r in stored}
+    return table.spark.createDataFrame([(a, counts.get(a, 0)) for a in batch.files], "arquivo string, inserted long")
 
 
 def load_audit(table: HotspotTable) -> DataFrame:

@@ -97,3 +97,20 @@ def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if key not in _LOOKUPS:
         _LOOKUPS[key] = broadcast_checked(df, max_rows)
     return _LOOKUPS[key]
+
+
+# Per-file tables (one row per landed feed file) are brought to the driver at
+# most this size; the number of landed files grows by a few per day.
+SMALL_TABLE_LIMIT = 200_000
+
+
+def materialize_small(df: DataFrame, max_rows: int = SMALL_TABLE_LIMIT) -> DataFrame:
+    """Compute a small table once and keep it as a local relation.
+
+    Later joins broadcast it without recomputing it. Fails rather than
+    bringing more than ``max_rows`` rows to the driver.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows, got more")
+    return df.sparkSession.createDataFrame(rows, df.schema)

@@ -88,6 +88,7 @@ class HotspotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._version: int | None = None
 
     # -- bookkeeping tables -------------------------------------------------
     def _read_or_empty(self, sub: str, schema: StructType) -> DataFrame:
@@ -107,9 +108,12 @@ class HotspotTable:
     def quarantine(self) -> DataFrame:
         return self._read_or_empty("_quarantine", QUARANTINE_SCHEMA)
 
-    def current_version(self) -> int | None:
-        row = self.versions().agg(F.max("version").alias("v")).first()
-        return None if row is None or row.v is None else int(row.v)
+    def current_version(self, refresh: bool = False) -> int | None:
+        """The committed version; read once per instance unless ``refresh``."""
+        if self._version is None or refresh:
+            row = self.versions().agg(F.max("version").alias("v")).first()
+            self._version = None if row is None or row.v is None else int(row.v)
+        return self._version
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -124,9 +128,9 @@ class HotspotTable:
         cols = [*TABLE_COLUMNS, "year", "month", "source_file"] if with_extras else TABLE_COLUMNS
         return df.select(*cols)
 
-    def rows_in_months(self, months: DataFrame) -> DataFrame:
+    def rows_in_months(self, months: list[tuple[int, int]]) -> DataFrame:
         """Stored rows (with extras) whose (year, month) is in ``months``; prunes partitions."""
-        wanted = [(r.year, r.month) for r in months.select("year", "month").distinct().collect()]
+        wanted = sorted(set(months))
         rows = self.read(with_extras=True)
         if not wanted:
             return rows.limit(0)
@@ -136,7 +140,7 @@ class HotspotTable:
             cond = c if cond is None else cond | c
         return rows.where(cond)
 
-    def keys_in_months(self, months: DataFrame) -> DataFrame:
+    def keys_in_months(self, months: list[tuple[int, int]]) -> DataFrame:
         """Stored keys whose (year, month) appears in ``months``."""
         if not self.exists():
             return self.spark.createDataFrame([], "lat decimal(10,6), lon decimal(10,6), data timestamp_ntz")
@@ -166,6 +170,7 @@ class HotspotTable:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame([(version, now)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_versions")
+        self._version = version
         return version
 
     def append(self, rows: DataFrame) -> None:
