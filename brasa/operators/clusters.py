@@ -57,14 +57,16 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> Dat
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
     for _ in range(max_rounds):
         # Each node takes the smallest label among itself and its neighbours ...
-        seen = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
+        seen = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select(F.col("a").alias("node"), "label")
         step = labels.unionByName(seen).groupBy("node").agg(F.min("label").alias("label"))
         # ... then jumps to its label's label, halving chains.
-        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-            .alias("label"))
+        target = step.select(F.col("node").alias("_target"), F.col("label").alias("_next"))
+        hop = step.join(target, F.col("label") == F.col("_target"), "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
         hop = hop.checkpoint()
-        changed = hop.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1)
+        previous = labels.select(F.col("node").alias("_node"), F.col("label").alias("_old"))
+        changed = (hop.join(previous, F.col("node") == F.col("_node"))
+                   .where(F.col("label") != F.col("_old")).limit(1))
         labels = hop
         if changed.count() == 0:
             break
