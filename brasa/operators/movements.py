@@ -14,7 +14,12 @@ from brasa.session import lookup
 
 
 def dedupe_movements(movements: DataFrame) -> DataFrame:
-    """One row per movimento_id; rows sharing an id are verbatim copies."""
+    """One row per movimento_id; rows sharing an id are verbatim copies.
+
+    Because copies are identical, filtering before de-duplicating gives the
+    same rows and shuffles less; aggregations made only of min/max or
+    distinct counts skip de-duplication altogether.
+    """
     return movements.dropDuplicates(["movimento_id"])
 
 
@@ -111,7 +116,7 @@ def case_current_flag_anomalies(movements: DataFrame) -> DataFrame:
 
 def area_handoff_matrix(movements: DataFrame) -> DataFrame:
     """Live hand-offs and distinct cases per (sending area, receiving area)."""
-    mov = live(dedupe_movements(movements)).select(
+    mov = dedupe_movements(live(movements)).select(
         F.col("area_usuario_inicio_id").alias("from_area"),
         F.col("area_usuario_destino_id").alias("to_area"), "processo_id")
     # Count per (pair, case) first: the distinct count then needs no per-group set.
@@ -124,7 +129,8 @@ def area_handoff_matrix(movements: DataFrame) -> DataFrame:
 
 def area_backlog_current(movements: DataFrame, area: DataFrame) -> DataFrame:
     """Cases currently sitting in each receiving area and the oldest wait."""
-    cur = current(dedupe_movements(movements)).select(
+    # Distinct cases and min/max only: repeated copies change nothing.
+    cur = current(movements).select(
         F.col("area_usuario_destino_id").alias("area_id"), "processo_id", "data_hora")
     per_case = cur.groupBy("area_id", "processo_id").agg(F.min("data_hora").alias("t"))
     per_area = per_case.groupBy("area_id").agg(
@@ -135,7 +141,7 @@ def area_backlog_current(movements: DataFrame, area: DataFrame) -> DataFrame:
 
 def user_workload_current(movements: DataFrame, usuario: DataFrame) -> DataFrame:
     """Cases currently assigned to each receiving user and the latest assignment."""
-    cur = current(dedupe_movements(movements)).select(
+    cur = current(movements).select(
         F.col("usuario_destino_id").alias("usuario_id"), "processo_id", "data_hora")
     per_case = cur.groupBy("usuario_id", "processo_id").agg(F.max("data_hora").alias("t"))
     per_user = per_case.groupBy("usuario_id").agg(
@@ -146,7 +152,7 @@ def user_workload_current(movements: DataFrame, usuario: DataFrame) -> DataFrame
 
 def area_daily_flow(movements: DataFrame) -> DataFrame:
     """Live hand-offs into and out of each area per day."""
-    mov = live(dedupe_movements(movements)).where(F.col("data_hora").isNotNull())
+    mov = dedupe_movements(live(movements).where(F.col("data_hora").isNotNull()))
     day = F.to_date("data_hora")
     sides = mov.select(
         day.alias("day"),
@@ -177,8 +183,8 @@ def exact_distinct_where_small(df: DataFrame, keys: list[str], value: str, estim
 
 def area_monthly_distinct_cases_approx(movements: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct cases and exact hand-offs per receiving area and month."""
-    mov = (live(dedupe_movements(movements))
-           .where(F.col("data_hora").isNotNull() & F.col("area_usuario_destino_id").isNotNull())
+    mov = (dedupe_movements(live(movements)
+           .where(F.col("data_hora").isNotNull() & F.col("area_usuario_destino_id").isNotNull()))
            .select(F.col("area_usuario_destino_id").alias("area_id"),
                    F.trunc(F.to_date("data_hora"), "month").alias("month"), "processo_id"))
     est = mov.groupBy("area_id", "month").agg(

@@ -63,8 +63,8 @@ def _newest_key(time_col: str = "data_hora") -> Column:
 
 def first_arrival_per_area(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS) -> DataFrame:
     """First hand-off into each watched area per case (null times sort first)."""
-    mov = dedupe_movements(movements)
-    inbound = mov.where(F.col("area_usuario_destino_id").isin(list(watched)) & ~is_blank(F.col("processo_id")))
+    # Repeated log rows are verbatim copies, which min/max ignore: no de-duplication needed.
+    inbound = movements.where(F.col("area_usuario_destino_id").isin(list(watched)) & ~is_blank(F.col("processo_id")))
     first = inbound.groupBy("processo_id", F.col("area_usuario_destino_id").alias("area_id")).agg(
         F.min(F.struct(_first_key().alias("k"), F.col("usuario_destino_id").alias("u"))).alias("m"))
     return first.select("processo_id", "area_id", F.col("m.u").alias("usuario_id"),
@@ -85,9 +85,8 @@ def first_arrival_per_case(movements: DataFrame, watched: Sequence[str] = WATCHE
 
 def first_exit_per_case(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS) -> DataFrame:
     """Earliest first exit from a watched area to an unwatched, non-null area."""
-    mov = dedupe_movements(movements)
     w = list(watched)
-    exits = mov.where(F.col("area_usuario_inicio_id").isin(w) & F.col("area_usuario_destino_id").isNotNull()
+    exits = movements.where(F.col("area_usuario_inicio_id").isin(w) & F.col("area_usuario_destino_id").isNotNull()
                       & ~F.col("area_usuario_destino_id").isin(w))
     per_origin = exits.groupBy("processo_id", "area_usuario_inicio_id").agg(F.min(_first_key()).alias("k"))
     return per_origin.groupBy("processo_id").agg(F.min("k.t").alias("exited_at"))
@@ -96,7 +95,7 @@ def first_exit_per_case(movements: DataFrame, watched: Sequence[str] = WATCHED_A
 def exits_after(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS) -> DataFrame:
     """All exit movements (watched -> non-null unwatched) with a time."""
     w = list(watched)
-    return (dedupe_movements(movements)
+    return (movements
             .where(F.col("area_usuario_inicio_id").isin(w) & F.col("area_usuario_destino_id").isNotNull()
                    & ~F.col("area_usuario_destino_id").isin(w) & F.col("data_hora").isNotNull())
             .select("processo_id", "data_hora"))
@@ -125,7 +124,7 @@ def _area_lookup(area: DataFrame) -> DataFrame:
 
 def current_status(movements: DataFrame, usuario: DataFrame, area: DataFrame, codes: DataFrame) -> DataFrame:
     """Movements flagged current and not deleted, with names of status, users and areas."""
-    cur = live(dedupe_movements(movements)).where(F.col("fim_da_fila") == 1)
+    cur = dedupe_movements(live(movements).where(F.col("fim_da_fila") == 1))
     users = _user_names(usuario)
     areas = _area_lookup(area)
     statuses = lookup(status_names(codes))
@@ -177,7 +176,7 @@ def previous_status(movements: DataFrame, usuario: DataFrame, area: DataFrame, c
     remaining eligible movements. Both steps are aggregations plus one join on
     the case id, instead of a window that would sort a whole case in one task.
     """
-    mov = live(dedupe_movements(movements))
+    mov = live(movements)  # only max() over movements follows: copies change nothing
     newest = mov.groupBy("processo_id").agg(F.max(_newest_key()).alias("_top"))
     areas = _area_lookup(area)
     senders = areas.select(F.col("area_id").alias("area_usuario_inicio_id"), F.col("sigla").alias("previous_sender_area"))
@@ -279,7 +278,7 @@ def arrivals_lenient_collation(movements: DataFrame, watched: Sequence[str] = WA
     chosen row, so that keys and visible values agree.
     """
     folded_watched = sorted({w.rstrip(" ").lower() for w in watched})
-    mov = dedupe_movements(movements).select(
+    mov = movements.select(
         "movimento_id", "data_hora", "usuario_destino_id",
         F.rtrim(F.col("processo_id")).alias("case_trim"),
         F.rtrim(F.col("area_usuario_destino_id")).alias("area_trim"))

@@ -16,19 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brasa.operators.movements import dedupe_movements, is_blank, live
+from brasa.operators.movements import is_blank, live
 from brasa.params import WATCHED_AREAS
 
 
 def ordered_steps(df: DataFrame, group: str, order: Sequence[Column], carry: Sequence[str],
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, copies_of: str | None = None) -> DataFrame:
     """Add ``seq`` (1-based per group in ``order``) and ``prev_<c>`` for each carried column.
 
     ``order`` must be total within a group (end it with a unique column).
+    With ``copies_of`` naming that column, verbatim repeated rows are dropped
+    on the way: they share every sort key, so they sit next to each other in
+    one chunk and no separate de-duplication shuffle is needed.
     """
     ranged = df.repartitionByRange(partitions, group, *order) if partitions else df.repartitionByRange(group, *order)
     chunked = ranged.withColumn("_chunk", F.spark_partition_id())
     within = Window.partitionBy(group, "_chunk").orderBy(*order)
+    if copies_of:
+        repeat = F.coalesce(F.lag(copies_of).over(within) == F.col(copies_of), F.lit(False))
+        chunked = chunked.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
     steps = chunked.withColumn("_rn", F.row_number().over(within))
     for c in carry:
         steps = steps.withColumn(f"prev_{c}", F.lag(c).over(within))
@@ -54,9 +60,8 @@ def _history_order() -> list[Column]:
 
 def live_history(movements: DataFrame) -> DataFrame:
     """Live movements numbered per case in time order (nulls last), with predecessors."""
-    mov = live(dedupe_movements(movements))
-    return ordered_steps(mov, "processo_id", _history_order(),
-                         ["area_usuario_destino_id", "data_hora", "status_processo_id"])
+    return ordered_steps(live(movements), "processo_id", _history_order(),
+                         ["area_usuario_destino_id", "data_hora", "status_processo_id"], copies_of="movimento_id")
 
 
 def _seconds_between(later: Column, earlier: Column) -> Column:
@@ -114,8 +119,8 @@ def case_path_variants(movements: DataFrame) -> DataFrame:
     steps, so cases are grouped without building per-case lists; only one
     representative case per distinct route has its route assembled.
     """
-    mov = live(dedupe_movements(movements)).where(~is_blank(F.col("processo_id")))
-    hist = ordered_steps(mov, "processo_id", _history_order(), ["area_usuario_destino_id"])
+    mov = live(movements).where(~is_blank(F.col("processo_id")))
+    hist = ordered_steps(mov, "processo_id", _history_order(), ["area_usuario_destino_id"], copies_of="movimento_id")
     same = F.col("area_usuario_destino_id").eqNullSafe(F.col("prev_area_usuario_destino_id"))
     kept = hist.where((F.col("seq") == 1) | ~same).select("processo_id", "movimento_id", "data_hora",
                                                          "area_usuario_destino_id")
@@ -139,9 +144,9 @@ def case_path_variants(movements: DataFrame) -> DataFrame:
 def case_watched_reentries(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS) -> DataFrame:
     """Cases that entered the watched areas at least twice, leaving in between."""
     w = list(watched)
-    mov = dedupe_movements(movements).where(F.col("data_hora").isNotNull() & ~is_blank(F.col("processo_id")))
+    mov = movements.where(F.col("data_hora").isNotNull() & ~is_blank(F.col("processo_id")))
     hist = ordered_steps(mov, "processo_id", [F.col("data_hora").asc(), F.col("movimento_id").asc()],
-                         ["area_usuario_destino_id"])
+                         ["area_usuario_destino_id"], copies_of="movimento_id")
     prev_in = F.coalesce(F.col("prev_area_usuario_destino_id").isin(w), F.lit(False))
     entry = F.col("area_usuario_destino_id").isin(w) & ~prev_in
     entries = hist.where(entry).groupBy("processo_id").agg(
