@@ -18,11 +18,13 @@ def split_csv_line(line: Column) -> Column:
     Quoted fields lose their surrounding quotes and doubled quotes inside them
     become single quotes; trailing empty fields are kept.
     """
-    parts = F.split(line, _UNQUOTED_COMMA, -1)
-    return F.transform(parts, lambda f: F.when(
+    quoted = F.split(line, _UNQUOTED_COMMA, -1)
+    # Most lines carry no quote at all: a plain split is much cheaper than the look-ahead.
+    plain = F.split(line, ",", -1)
+    return F.when(~line.contains('"'), plain).otherwise(F.transform(quoted, lambda f: F.when(
         (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(f))
+    ).otherwise(f)))
 
 
 def null_if_token(field: Column) -> Column:

@@ -198,12 +198,19 @@ def load_files(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, tabl
     if not files:
         return LoadResult(table, load_id, seq_base, [])
     batch = read_batch(spark, arquivos, linhas, files, state, time_format)
-    rows = new_rows(batch, None if rebuild else table, seq_base)
+    # Cached: the write samples the rows for its range partitioning, then writes them.
+    rows = new_rows(batch, None if rebuild else table, seq_base).persist(StorageLevel.MEMORY_AND_DISK)
+    batch.cached.append(rows)
     if rebuild:
         table.replace(rows)
+        # A new version holds exactly these rows.
+        per_file = {r.source_file: r.n for r in rows.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("n")).collect()}  # one row per file
+        inserted = spark.createDataFrame([(a, per_file.get(a, 0)) for a in batch.files],
+                                         "arquivo string, inserted long")
     else:
         table.append(rows)
-    inserted = inserted_by_file(table, batch)
+        inserted = inserted_by_file(table, batch)
     counts = {r.arquivo: r for r in file_counts(batch, inserted, state).collect()}  # one row per file
     seqs = {a: seq_base + i + 1 for i, a in enumerate(batch.files)}
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

@@ -117,3 +117,15 @@ def materialize_small(df: DataFrame, max_rows: int = SMALL_TABLE_LIMIT) -> DataF
     if len(rows) > max_rows:
         raise ValueError(f"expected at most {max_rows} rows, got more")
     return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy narrow work at least one task per core.
+
+    Large inputs already come in many splits and pass through unchanged; a
+    small input stored as a single block is redistributed round-robin.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brasa.functions.text import decode_line, null_if_token, split_csv_line
-from brasa.session import broadcast_checked
+from brasa.session import broadcast_checked, spread
 
 # Required header names per dialect, in reporting order; the first three are
 # the latitude, longitude and time columns of that dialect.
@@ -111,7 +111,7 @@ def parse_lines(linhas: DataFrame, files: DataFrame) -> DataFrame:
     matches the header, plus the named text fields.
     """
     info = broadcast_checked(files)
-    joined = linhas.join(info, "arquivo").where(F.col("linha") != F.col("header_linha"))
+    joined = spread(linhas).join(info, "arquivo").where(F.col("linha") != F.col("header_linha"))
     fields = split_csv_line(decode_line(F.col("conteudo"), F.col("encoding")))
     with_fields = joined.withColumn("_fields", fields)
     ok = F.size("_fields") == F.col("_width")
