@@ -109,7 +109,7 @@ def case_status_transitions(movements: DataFrame) -> DataFrame:
         "processo_id")
     per_case = hist.groupBy("from_status", "to_status", "processo_id").agg(F.count(F.lit(1)).alias("n"))
     return per_case.groupBy("from_status", "to_status").agg(
-        F.sum("n").cast("bigint").alias("transitions"), F.count(F.lit(1)).cast("bigint").alias("cases"))
+        F.sum("n").cast("bigint").alias("transitions"), F.count("processo_id").cast("bigint").alias("cases"))
 
 
 def case_path_variants(movements: DataFrame) -> DataFrame:

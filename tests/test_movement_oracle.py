@@ -19,7 +19,7 @@ def test_against_sql(spark, sf, name):
     assert_same(getattr(case_jobs, name)(spark, sf), load(name), sf)
 
 
-@pytest.mark.parametrize("name", ["case_routing_report", "case_movement_history", "previous_status"])
+@pytest.mark.parametrize("name", NAMES + ["case_routing_report", "previous_status", "first_exit_per_case"])
 def test_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(case_jobs, name)(spark, odd), load(name), odd)
