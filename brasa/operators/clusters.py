@@ -77,7 +77,8 @@ def fire_events(table: DataFrame, degrees: str = DEGREES, hours: int = HOURS) ->
     """One row per fire event with its first member, time span, size and extent."""
     seconds = hours * 3600
     limit = F.lit(degrees).cast("decimal(10,6)")
-    pts = _cells(table.select("lat", "lon", "data"), degrees, seconds)
+    # Read four times below; a reliable checkpoint computes it once and cuts the lineage.
+    pts = _cells(table.select("lat", "lon", "data"), degrees, seconds).checkpoint()
     cell_id = F.xxhash64(*[F.col(c) for c in _CELL])
     summary = pts.groupBy(*_CELL).agg(
         F.min("lat").alias("lat0"), F.max("lat").alias("lat1"), F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),

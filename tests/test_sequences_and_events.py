@@ -27,6 +27,15 @@ def test_ordered_steps_splits_a_hot_group(spark):
         assert len(out) == len(rows)
 
 
+def test_ordered_steps_drops_copies(spark):
+    rows = [("c", t, i, f"a{i % 3}") for i, t in enumerate([5, 1, 3, 3, 9])]
+    copies = rows + [rows[1], rows[3], rows[3]]  # verbatim repeats
+    df = spark.createDataFrame(copies, "g string, t int, id long, v string")
+    out = ordered_steps(df, "g", [F.col("t"), F.col("id")], ["v"], partitions=4, copies_of="id").collect()
+    assert sorted((r.id, r.seq, r.prev_v) for r in out) == [
+        (0, 4, "a0"), (1, 1, None), (2, 2, "a1"), (3, 3, "a2"), (4, 5, "a0")]
+
+
 def _brute_events(points):
     pts = sorted(points)
     n = len(pts)
