@@ -124,7 +124,9 @@ class HotspotTable:
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        df = self.spark.read.parquet(f"{self.path}/data").where(F.col("version") == version)
+        data = f"{self.path}/data"
+        # Only the committed version's folder is listed; basePath keeps its partition columns.
+        df = self.spark.read.option("basePath", data).parquet(f"{data}/version={version}")
         cols = [*TABLE_COLUMNS, "year", "month", "source_file"] if with_extras else TABLE_COLUMNS
         return df.select(*cols)
 
