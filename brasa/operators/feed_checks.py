@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brasa.functions.periods import period_end, period_start, publication_name
 from brasa.operators.hotspots import KEY, STORED_COLUMNS, first_per_key
 from brasa.params import AS_OF, FIRST_YEAR
 
@@ -30,10 +31,7 @@ def period_manifest(spark: SparkSession, as_of: _dt.date = AS_OF, first_year: in
         F.lit("diario").alias("grao"),
         F.date_format(F.make_date(F.year("as_of"), F.month("as_of"), F.col("n")), "yyyyMMdd").alias("periodo"))
     periods = annual.unionByName(monthly).unionByName(daily)
-    name = (F.when(F.col("grao") == "anual", F.format_string("focos_br_todos-sats_%s.zip", "periodo"))
-            .when(F.col("grao") == "mensal", F.format_string("focos_mensal_br_%s.csv", "periodo"))
-            .otherwise(F.format_string("focos_diario_br_%s.csv", "periodo")))
-    return periods.withColumn("arquivo", name)
+    return periods.withColumn("arquivo", publication_name(F.col("grao"), F.col("periodo")))
 
 
 def pending_periods(spark: SparkSession, arquivos: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -43,16 +41,9 @@ def pending_periods(spark: SparkSession, arquivos: DataFrame, as_of: _dt.date =
     return period_manifest(spark, as_of).join(landed, "arquivo", "left_anti").select("grao", "periodo", "arquivo")
 
 
-def _period_start(grao, periodo):
-    return (F.when(grao == "anual", F.make_date(periodo.substr(1, 4).cast("int"), F.lit(1), F.lit(1)))
-            .when(grao == "mensal", F.make_date(periodo.substr(1, 4).cast("int"), periodo.substr(5, 2).cast("int"), F.lit(1)))
-            .otherwise(F.make_date(periodo.substr(1, 4).cast("int"), periodo.substr(5, 2).cast("int"),
-                                   periodo.substr(7, 2).cast("int"))))
-
-
 def late_detections(clean: DataFrame) -> DataFrame:
     """Rows per (file, whole days between detection date and period start); clean has grao, periodo."""
-    lag = F.greatest(F.datediff(_period_start(F.col("grao"), F.col("periodo")), F.to_date("data")), F.lit(0))
+    lag = F.greatest(F.datediff(period_start(F.col("grao"), F.col("periodo")), F.to_date("data")), F.lit(0))
     return clean.groupBy("arquivo", lag.cast("int").alias("lag_days")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
@@ -109,3 +100,16 @@ def feed_overlap_check(clean: DataFrame) -> DataFrame:
     return (m_keys.join(d_keys, "month").join(shared, "month", "left")
             .fillna(0, ["shared_keys", "disagreeing"])
             .select("month", "monthly_keys", "daily_keys", "shared_keys", "disagreeing"))
+
+
+def feed_file_latency(arquivos: DataFrame) -> DataFrame:
+    """Hours between the end of each landed file's period and its landing.
+
+    Negative hours mean the file landed before its period ended; re-issues
+    are marked so they can be told apart from first publications.
+    """
+    end = period_end(F.col("grao"), F.col("periodo")).cast("timestamp_ntz")
+    hours = (F.unix_micros(F.col("recebido_em").cast("timestamp")) - F.unix_micros(end.cast("timestamp"))) / F.lit(3.6e9)
+    return arquivos.select(
+        "arquivo", "grao", "periodo", end.alias("period_end"), "recebido_em", hours.alias("hours_late"),
+        (F.col("arquivo") != publication_name(F.col("grao"), F.col("periodo"))).alias("reissue"))

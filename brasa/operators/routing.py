@@ -297,3 +297,8 @@ def arrivals_lenient_collation(movements: DataFrame, watched: Sequence[str] = WA
     return (kept.join(shown, "processo_id")
             .select(F.col("s.case_shown").alias("processo_id"), F.col("area_shown").alias("area_id"),
                     "usuario_id", "data_hora", "movimento_id"))
+
+
+def preview(df: DataFrame, order: Sequence[str] = ("case_id",), rows: int = 5) -> DataFrame:
+    """The first rows in ``order`` (a top-k, not a full sort)."""
+    return df.orderBy(*order).limit(rows)

@@ -256,3 +256,8 @@ def hotspot_fire_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     from brasa.operators.clusters import fire_events
 
     return fire_events(stored_detections(spark, base_dir))
+
+
+def feed_file_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after its period each feed file landed."""
+    return C.feed_file_latency(_tables(spark, base_dir).focos_arquivos)

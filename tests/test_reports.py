@@ -72,3 +72,13 @@ def test_pending_periods_defaults_and_january(spark, sf):
     assert got == {("diario", "20251214"), ("diario", "20251215")}
     jan = period_manifest(spark, dt.date(2025, 1, 1)).collect()
     assert {r.grao for r in jan} == {"anual"} and len(jan) == 22
+
+
+def test_feed_file_latency(spark, sf):
+    from brasa.plans import hotspot_jobs
+
+    rows = {r.arquivo: r for r in hotspot_jobs.feed_file_latency(spark, sf).collect()}
+    late = rows["focos_diario_br_20251206.csv"]  # landed on the 15th for the 6th
+    assert late.period_end == dt.datetime(2025, 12, 7) and 8 * 24 < late.hours_late < 9 * 24
+    assert rows["focos_diario_br_20251203_v2.csv"].reissue and not rows["focos_diario_br_20251203.csv"].reissue
+    assert rows["focos_br_todos-sats_2024.zip"].period_end == dt.datetime(2025, 1, 1)
