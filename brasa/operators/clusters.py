@@ -22,6 +22,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brasa.session import ensure_checkpointing
+
 DEGREES = "0.01"
 HOURS = 24
 
@@ -76,6 +78,7 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> Dat
 def fire_events(table: DataFrame, degrees: str = DEGREES, hours: int = HOURS) -> DataFrame:
     """One row per fire event with its first member, time span, size and extent."""
     seconds = hours * 3600
+    ensure_checkpointing(table.sparkSession)
     limit = F.lit(degrees).cast("decimal(10,6)")
     # Read four times below; a reliable checkpoint computes it once and cuts the lineage.
     pts = _cells(table.select("lat", "lon", "data"), degrees, seconds).checkpoint()

@@ -129,3 +129,9 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: keep the session's folder, else use the shared one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/brasa-checkpoints")
