@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each file is named for the query it states and reads the source tables as
 views of the same names. The test suite runs them in DuckDB and compares.

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brasa.operators import feed_checks as C
 from brasa.operators import hotspot_analytics as A

@@ -43,6 +43,14 @@ def _frames(spark, folder):
     return t.focos_arquivos, t.focos_linhas
 
 
+def _rows_without_id(df):
+    return sorted(tuple(r) for r in df.drop("id").collect())
+
+
+def _key_rows(df):
+    return sorted(tuple(r) for r in df.select("lat", "lon", "data", "satelite", "bioma").collect())
+
+
 def _keyed(df):
     return {(r.lat, r.lon, r.data): r for r in df.collect()}
 
@@ -103,8 +111,7 @@ def test_resume_after_crash_between_append_and_ledger(spark, feed_dir, tmp_path)
     clean_path = str(tmp_path / "clean")
     L.annual_rebuild(spark, arquivos, linhas, clean_path)
     L.load_files(spark, arquivos, linhas, clean_path, files)
-    strip = lambda df: sorted(tuple(r) for r in df.drop("id").collect())
-    assert strip(table.read()) == strip(HotspotTable(spark, clean_path).read())
+    assert _rows_without_id(table.read()) == _rows_without_id(HotspotTable(spark, clean_path).read())
     led = {r.arquivo: r.inserted for r in table.ledger().collect()}
     assert led["focos_mensal_br_202511.csv"] == 1
 
@@ -123,8 +130,7 @@ def test_stream_equals_batch_across_restart(spark, feed_dir, tmp_path):
     ST.ingest_stream(spark, landing, linhas, path, ckpt)
     streamed = HotspotTable(spark, path).read()
     batch = L.replayed_table(spark, arquivos, linhas, L.annual_files(arquivos) + L.stream_files(arquivos))
-    strip = lambda df: sorted(tuple(r) for r in df.select("lat", "lon", "data", "satelite", "bioma").collect())
-    assert strip(streamed) == strip(batch)
+    assert _key_rows(streamed) == _key_rows(batch)
     ledger = ST.file_ledger(HotspotTable(spark, path)).collect()
     assert len({r.arquivo for r in ledger}) == len(ledger)
     assert os.path.isdir(landing)

@@ -1,4 +1,4 @@
-"""Hand-off log profiles and sequences against their reference SQL."""
+"""Hand-off log profiles and sequences against their expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Routing branches and report against their reference SQL at a small scale."""
+"""Routing branches and report against their expected-result SQL at a small scale."""
 
 import pytest
 
