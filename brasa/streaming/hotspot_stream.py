@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from brasa.params import STATE, TIME_FORMAT
 from brasa.plans.hotspot_loads import load_files
@@ -26,13 +27,17 @@ def land_manifest(records: DataFrame, landing_dir: str) -> None:
     records.select(*MANIFEST_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(landing_dir)
 
 
-def ingest_stream(spark: SparkSession, landing_dir: str, linhas: DataFrame, table_path: str,
+def ingest_stream(spark: SparkSession, landing_dir: str, linhas: DataFrame | str, table_path: str,
                   checkpoint_dir: str, state: str = STATE, time_format: str = TIME_FORMAT,
-                  files_per_trigger: int | None = None) -> None:
-    """Process every landed file not yet processed, then stop (``availableNow``).
-
-    Progress lives in ``checkpoint_dir`` and in the table's ledger; calling
-    this again after new files landed continues where the last run stopped.
+                  files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery | None:
+    """Load landed files as they arrive.
+
+    ``linhas`` is the line table, or the path of a growing line dataset that
+    is re-listed for every micro-batch. Without ``every`` the query processes
+    every landed file not yet processed and stops (``availableNow``); with
+    ``every`` (e.g. ``"10 minutes"``) it keeps running and is returned.
+    Progress lives in ``checkpoint_dir`` and in the table's ledger; starting
+    again after new files landed continues where the last run stopped.
     """
     reader = spark.readStream.schema(MANIFEST_SCHEMA)
     if files_per_trigger:
@@ -45,13 +50,14 @@ def ingest_stream(spark: SparkSession, landing_dir: str, linhas: DataFrame, tabl
             return
         ordered = [r.arquivo for r in sorted(rows, key=lambda r: (r.recebido_em, r.arquivo))]
         records = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        load_files(spark, records, linhas, table_path, ordered, state, time_format)
-
-    query = (manifest.writeStream.foreachBatch(load_micro_batch)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+        lines = spark.read.schema(SCHEMAS["focos_linhas"]).parquet(linhas) if isinstance(linhas, str) else linhas
+        load_files(spark, records, lines, table_path, ordered, state, time_format)
+
+    writer = manifest.writeStream.foreachBatch(load_micro_batch).option("checkpointLocation", checkpoint_dir)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def file_ledger(table: HotspotTable, first_seq: int | None = None) -> DataFrame:
