@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasa.operators.movements import code_names, dedupe_movements, is_blank, live, status_names
@@ -72,10 +72,13 @@ def first_arrival_per_area(movements: DataFrame, watched: Sequence[str] = WATCHE
 
 
 def earliest_per_case(per_area: DataFrame) -> DataFrame:
-    """Rows whose time equals their case's earliest non-null time (ties kept)."""
-    earliest = per_area.groupBy("processo_id").agg(F.min("data_hora").alias("_min"))
-    return (per_area.join(earliest, "processo_id")
-            .where(F.col("data_hora") == F.col("_min")).drop("_min"))
+    """Rows whose time equals their case's earliest non-null time (ties kept).
+
+    The input holds at most one row per watched area and case, so a window
+    per case stays small whatever the case's share of the log.
+    """
+    earliest = F.min("data_hora").over(Window.partitionBy("processo_id"))
+    return per_area.withColumn("_min", earliest).where(F.col("data_hora") == F.col("_min")).drop("_min")
 
 
 def first_arrival_per_case(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS) -> DataFrame:

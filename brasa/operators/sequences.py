@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from brasa.operators.movements import is_blank, live
 from brasa.params import WATCHED_AREAS
+from brasa.session import ensure_checkpointing
 
 
 def ordered_steps(df: DataFrame, group: str, order: Sequence[Column], carry: Sequence[str],
@@ -30,28 +31,36 @@ def ordered_steps(df: DataFrame, group: str, order: Sequence[Column], carry: Seq
     one chunk and no separate de-duplication shuffle is needed.
     """
     ranged = df.repartitionByRange(partitions, group, *order) if partitions else df.repartitionByRange(group, *order)
-    chunked = ranged.withColumn("_chunk", F.spark_partition_id())
-    within = Window.partitionBy(group, "_chunk").orderBy(*order)
+    # Non-null grouping keys, so that one hash partitioning serves windows, chunk table and join.
+    keys = ["_gk", "_gnull", "_chunk"]
+    chunked = (ranged.withColumn("_gk", F.coalesce(F.col(group).cast("string"), F.lit("")))
+               .withColumn("_gnull", F.col(group).isNull())
+               .withColumn("_chunk", F.spark_partition_id()))
+    within = Window.partitionBy(*keys).orderBy(*order)
     if copies_of:
         repeat = F.coalesce(F.lag(copies_of).over(within) == F.col(copies_of), F.lit(False))
         chunked = chunked.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
     steps = chunked.withColumn("_rn", F.row_number().over(within))
     for c in carry:
         steps = steps.withColumn(f"prev_{c}", F.lag(c).over(within))
+    # Both the chunk table and the final join read these rows: a reliable
+    # checkpoint computes them once, fixes the chunk assignment for both, keeps
+    # their partitioning and cuts the lineage.
+    ensure_checkpointing(df.sparkSession)
+    steps = steps.checkpoint()
 
     last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col("_rn"))
-    stats = steps.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
-    by_chunk = Window.partitionBy(group).orderBy("_chunk")
+    stats = steps.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
+    by_chunk = Window.partitionBy("_gk", "_gnull").orderBy("_chunk")
     stats = (stats.withColumn("_offset", F.coalesce(F.sum("_n").over(
                  by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
              .withColumn("_before", F.lag("_last").over(by_chunk))
-             .select(F.col(group).alias("_g"), F.col("_chunk").alias("_c"), "_offset", "_before"))
+             .select(*keys, "_offset", "_before"))
 
-    joined = steps.join(stats, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_chunk") == F.col("_c")))
-    out = joined.withColumn("seq", (F.col("_rn") + F.col("_offset")).cast("int"))
+    out = steps.join(stats, keys).withColumn("seq", (F.col("_rn") + F.col("_offset")).cast("int"))
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"prev_{c}")))
-    return out.drop("_chunk", "_rn", "_g", "_c", "_offset", "_before")
+    return out.drop(*keys, "_rn", "_offset", "_before")
 
 
 def _history_order() -> list[Column]:
