@@ -87,7 +87,7 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-_LOOKUPS: dict[tuple[int, int], DataFrame] = {}
+_LOOKUPS: dict[tuple[str, int], DataFrame] = {}
 
 
 def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -96,7 +96,7 @@ def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     Lookups (areas, users, code lists, places) are immutable inputs of a run;
     equal plans share one cached, checked copy.
     """
-    key = (id(df.sparkSession), df.semanticHash())
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     if key not in _LOOKUPS:
         _LOOKUPS[key] = broadcast_checked(df, max_rows)
     return _LOOKUPS[key]

@@ -31,9 +31,12 @@ def test_plan_shape(spark, sf, name):
     for i, line in enumerate(lines):
         if line.startswith("(") and line.split(")", 1)[1].strip() == "Window":
             args = next(x for x in lines[i:] if x.startswith("Arguments:"))
-            # Arguments list the window expressions, the partitioning and the ordering;
-            # a window without partitioning prints only two lists.
-            assert args.count("], [") >= 2, f"window without partitioning: {args}"
+            # A window specification starts with its partition keys; without any it
+            # starts with a sort order or the frame.
+            for spec in args.split("windowspecdefinition(")[1:]:
+                first = spec.split(", ")[0]
+                assert not (first.startswith("specifiedwindowframe") or " ASC" in first or " DESC" in first), \
+                    f"window without partitioning: {args}"
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf):
