@@ -18,9 +18,17 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def recommended_conf() -> dict[str, str]:
-    """Settings for large runs: adaptive execution with skew splitting."""
+def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
+    """Settings for large runs: adaptive execution with skew splitting.
+
+    ``shuffle_partitions`` is the starting partition count of every shuffle;
+    adaptive execution coalesces it down to partitions near the advisory size,
+    so on a large cluster set it high (e.g. shuffled bytes / 256 MB of the
+    largest shuffle, which is the hand-off log's range partitioning).
+    """
     return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -35,12 +43,13 @@ def recommended_conf() -> dict[str, str]:
     }
 
 
-def build_session(master: str | None = None, app_name: str = "brasa", **extra: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "brasa", shuffle_partitions: int = 200,
+                  **extra: str) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**recommended_conf(), **extra}.items():
+    for key, value in {**recommended_conf(shuffle_partitions), **extra}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     use_utc(spark)
