@@ -52,6 +52,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, linhas: DataFrame | str
         records = spark.createDataFrame(rows, MANIFEST_SCHEMA)
         lines = spark.read.schema(SCHEMAS["focos_linhas"]).parquet(linhas) if isinstance(linhas, str) else linhas
         load_files(spark, records, lines, table_path, ordered, state, time_format)
+        record_daily_counts(HotspotTable(spark, table_path), ordered)
 
     writer = manifest.writeStream.foreachBatch(load_micro_batch).option("checkpointLocation", checkpoint_dir)
     if every:
@@ -75,12 +76,32 @@ def file_ledger(table: HotspotTable, first_seq: int | None = None) -> DataFrame:
     return out.withColumn("seq", F.col("seq").cast("int"))
 
 
-def daily_counts(table: HotspotTable, files: list[str]) -> DataFrame:
-    """Rows inserted from ``files`` per detection day and municipality.
+COUNT_SCHEMA = "source_file string, day date, municipio string, inserted long"
 
-    Counted from the stored rows' source file, so a file replayed after a crash
-    is neither lost nor counted twice.
+
+def record_daily_counts(table: HotspotTable, files: list[str]) -> None:
+    """Append the rows each of ``files`` inserted, per detection day and municipality.
+
+    Counted from the stored rows of those files, so a file replayed after a
+    restart writes the same increments again, which readers de-duplicate.
     """
     rows = table.read(with_extras=True).where(F.col("source_file").isin(files))
-    return rows.groupBy(F.to_date("data").alias("day"), "municipio").agg(
+    increments = rows.groupBy("source_file", F.to_date("data").alias("day"), "municipio").agg(
         F.count(F.lit(1)).cast("bigint").alias("inserted"))
+    increments.write.mode("append").parquet(f"{table.path}/_daily_counts")
+
+
+def daily_counts(table: HotspotTable, files: list[str] | None = None) -> DataFrame:
+    """Running counts of inserted rows per detection day and municipality.
+
+    Sums the recorded per-file increments (optionally of ``files`` only).
+    """
+    spark = table.spark
+    try:
+        inc = spark.read.schema(COUNT_SCHEMA).parquet(f"{table.path}/_daily_counts")
+    except Exception:  # nothing recorded yet
+        inc = spark.createDataFrame([], COUNT_SCHEMA)
+    if files is not None:
+        inc = inc.where(F.col("source_file").isin(files))
+    return inc.dropDuplicates(["source_file", "day", "municipio"]).groupBy("day", "municipio").agg(
+        F.sum("inserted").cast("bigint").alias("inserted"))

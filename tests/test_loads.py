@@ -134,3 +134,22 @@ def test_stream_equals_batch_across_restart(spark, feed_dir, tmp_path):
     ledger = ST.file_ledger(HotspotTable(spark, path)).collect()
     assert len({r.arquivo for r in ledger}) == len(ledger)
     assert os.path.isdir(landing)
+
+
+def test_stream_daily_counts_survive_restart(spark, feed_dir, tmp_path):
+    arquivos, linhas = _frames(spark, feed_dir)
+    path = str(tmp_path / "table")
+    L.annual_rebuild(spark, arquivos, linhas, path)
+    arrivals = sorted(arquivos.where(F.col("grao") != "anual").collect(), key=lambda r: (r.recebido_em, r.arquivo))
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    for part in (arrivals[:1], arrivals[1:3], arrivals[3:]):
+        ST.land_manifest(spark.createDataFrame(part, ST.MANIFEST_SCHEMA), landing)
+        ST.ingest_stream(spark, landing, linhas, path, ckpt)
+    table = HotspotTable(spark, path)
+    streamed_files = [r.arquivo for r in arrivals]
+    # A replayed file writes its increments again; the counts do not change.
+    ST.record_daily_counts(table, streamed_files[:1])
+    counts = {(r.day, r.municipio): r.inserted for r in ST.daily_counts(table).collect()}
+    rows = table.read(with_extras=True).where(F.col("source_file").isin(streamed_files))
+    want = {(r.day, r.municipio): r["count"] for r in rows.groupBy(F.to_date("data").alias("day"), "municipio").count().collect()}
+    assert counts == want and sum(counts.values()) == 5
