@@ -8,8 +8,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookups at or below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Lookups at or below this many rows are broadcast (tens of MB at most); larger
+# ones are joined by shuffle. The fixed lookups hold a few thousand rows.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def use_utc(spark: SparkSession) -> None:
