@@ -7,8 +7,9 @@ detections always sit in the same or adjacent cells. So the graph is built on
 cells, not detections:
 
 1. summarise each cell (count and coordinate/time ranges);
-2. for each pair of adjacent cells, the ranges usually prove that every pair
-   of members is linked, or that none is; only the remaining pairs of cells
+2. for each pair of adjacent cells, the coordinate/time ranges decide whether
+   some member pair links: exactly across a shared face, and across edges and
+   corners when every pair or no pair links; only the remaining pairs of cells
    compare their members;
 3. connected components of the cell graph, by iterated minimum-label
    propagation with pointer jumping, checkpointed to cut lineage;
@@ -96,7 +97,13 @@ def fire_events(table: DataFrame, degrees: str = DEGREES, hours: int = HOURS) ->
     e_lat, n_lat = _dim_verdict(F.col("o.dx"), F.col("a_lat0"), F.col("a_lat1"), F.col("b_lat0"), F.col("b_lat1"), limit)
     e_lon, n_lon = _dim_verdict(F.col("o.dy"), F.col("a_lon0"), F.col("a_lon1"), F.col("b_lon0"), F.col("b_lon1"), limit)
     e_t, n_t = _dim_verdict(F.col("o.dt"), F.col("a_t0"), F.col("a_t1"), F.col("b_t0"), F.col("b_t1"), F.lit(seconds))
-    pairs = pairs.withColumn("_every", e_lat & e_lon & e_t).withColumn("_none", n_lat | n_lon | n_t)
+    # Cells are cliques, so one linked pair joins two cells. Across a face (one
+    # dimension differs) the other dimensions always link, and the closest
+    # extremes decide exactly; otherwise the ranges decide when every pair or
+    # no pair links.
+    face = (F.abs(F.col("o.dx")) + F.abs(F.col("o.dy")) + F.abs(F.col("o.dt"))) == 1
+    none = n_lat | n_lon | n_t
+    pairs = pairs.withColumn("_every", (e_lat & e_lon & e_t) | (face & ~none)).withColumn("_none", none)
     certain = pairs.where(F.col("_every")).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
     unsure = pairs.where(~F.col("_every") & ~F.col("_none")).select(
         F.col("a_node").alias("a"), F.col("b_node").alias("b"), "cx", "cy", "ct",
