@@ -9,8 +9,9 @@ cells, not detections:
 1. summarise each cell (count and coordinate/time ranges);
 2. for each pair of adjacent cells, the coordinate/time ranges decide whether
    some member pair links: exactly across a shared face, and across edges and
-   corners when every pair or no pair links; only the remaining pairs of cells
-   compare their members;
+   corners when every pair or no pair links. Open edge neighbours are settled
+   by a dominance sweep over their points (no member pairs); only open corner
+   neighbours compare their members;
 3. connected components of the cell graph, by iterated minimum-label
    propagation with pointer jumping, checkpointed to cut lineage;
 4. each detection takes its cell's component, and events are aggregated.
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasa.session import ensure_checkpointing
@@ -54,6 +55,42 @@ def _dim_verdict(delta: Column, a_min: Column, a_max: Column, b_min: Column, b_m
     return every, none
 
 
+def _edge_sweep(unsure: DataFrame, pa: DataFrame, pb: DataFrame, limit: Column, seconds: int) -> DataFrame:
+    """Linked cell pairs among neighbours that differ in exactly two dimensions.
+
+    Along a differing dimension with offset d, members a and b link when
+    d*a >= d*b - limit; the shared dimension always links. With (u, v) the two
+    differing dimensions transformed that way, some pair links when some A
+    point dominates some shifted B point. Sorting each pair's points by u
+    (descending, A first on ties) and keeping the running maximum of v over A
+    points decides it in one pass, without forming member pairs.
+    """
+    wide = "decimal(20,6)"
+    span = {"lat": limit.cast(wide), "lon": limit.cast(wide), "t": F.lit(seconds).cast(wide)}
+    delta = {"lat": F.col("dx"), "lon": F.col("dy"), "t": F.col("dt")}
+
+    def coords(prefix: str, shift: bool):
+        values = {"lat": F.col(f"{prefix}lat"), "lon": F.col(f"{prefix}lon"), "t": F.col(f"{prefix}t")}
+        out = {}
+        for dim, x in values.items():
+            signed = (delta[dim].cast(wide) * x.cast(wide)).cast(wide)
+            out[dim] = (signed - span[dim]).cast(wide) if shift else signed
+        # u is the first differing dimension in (lat, lon, t), v the second.
+        u = F.when(F.col("dx") != 0, out["lat"]).otherwise(out["lon"])
+        v = F.when(F.col("dt") != 0, out["t"]).otherwise(out["lon"])
+        return u, v
+
+    ua, va = coords("a", False)
+    ub, vb = coords("b", True)
+    a_side = unsure.join(pa, ["acx", "acy", "act"]).select("a", "b", ua.alias("u"), va.alias("v"), F.lit(0).alias("kind"))
+    b_side = unsure.join(pb, _CELL).select("a", "b", ub.alias("u"), vb.alias("v"), F.lit(1).alias("kind"))
+    order = Window.partitionBy("a", "b").orderBy(F.col("u").desc(), F.col("kind").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    best = F.max(F.when(F.col("kind") == 0, F.col("v"))).over(order)
+    swept = a_side.unionByName(b_side).withColumn("_best", best)
+    return (swept.where((F.col("kind") == 1) & (F.col("_best") >= F.col("v"))).select("a", "b").distinct())
+
+
 def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Smallest node id of each node's connected component (ids are longs)."""
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -107,17 +144,20 @@ def fire_events(table: DataFrame, degrees: str = DEGREES, hours: int = HOURS) ->
     certain = pairs.where(F.col("_every")).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
     unsure = pairs.where(~F.col("_every") & ~F.col("_none")).select(
         F.col("a_node").alias("a"), F.col("b_node").alias("b"), "cx", "cy", "ct",
-        F.col("a_cx").alias("acx"), F.col("a_cy").alias("acy"), F.col("a_ct").alias("act"))
-
-    # Member comparison only for cell pairs whose ranges leave the answer open.
+        F.col("a_cx").alias("acx"), F.col("a_cy").alias("acy"), F.col("a_ct").alias("act"),
+        F.col("o.dx").alias("dx"), F.col("o.dy").alias("dy"), F.col("o.dt").alias("dt"))
+    corner = (F.col("dx") != 0) & (F.col("dy") != 0) & (F.col("dt") != 0)
     pa = pts.select(F.col("cx").alias("acx"), F.col("cy").alias("acy"), F.col("ct").alias("act"),
                     F.col("lat").alias("alat"), F.col("lon").alias("alon"), F.col("_t").alias("at"))
     pb = pts.select(*_CELL, F.col("lat").alias("blat"), F.col("lon").alias("blon"), F.col("_t").alias("bt"))
-    checked = (unsure.join(pa, ["acx", "acy", "act"]).join(pb, _CELL)
+
+    swept = _edge_sweep(unsure.where(~corner), pa, pb, limit, seconds)
+    # Corner neighbours whose ranges leave the answer open compare their members.
+    checked = (unsure.where(corner).join(pa, ["acx", "acy", "act"]).join(pb, _CELL)
                .where((F.abs(F.col("alat") - F.col("blat")) <= limit) & (F.abs(F.col("alon") - F.col("blon")) <= limit)
                       & (F.abs(F.col("at") - F.col("bt")) <= seconds))
                .select("a", "b").distinct())
-    edges = certain.unionByName(checked)
+    edges = certain.unionByName(swept).unionByName(checked)
     labels = _components(edges, summary.select("node"))
 
     members = pts.withColumn("node", cell_id).join(labels, "node")

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from brasa.operators import hotspot_analytics as A
@@ -64,14 +65,16 @@ def _brute_events(points):
     return out
 
 
-def test_fire_events_match_brute_force(spark):
-    rnd = random.Random(3)
+@pytest.mark.parametrize("seed,spread", [(3, 300), (11, 450), (29, 600)])
+def test_fire_events_match_brute_force(spark, seed, spread):
+    rnd = random.Random(seed)
     base = dt.datetime(2024, 8, 1)
     pts = set()
-    for _ in range(600):  # dense clusters, chains and boundary distances exactly at the limits
-        lat = Decimal(-12) - Decimal(rnd.randint(0, 300)) / Decimal(10000)
-        lon = Decimal(-45) - Decimal(rnd.randint(0, 300)) / Decimal(10000)
-        pts.add((base + dt.timedelta(hours=rnd.choice([0, 6, 12, 24, 30, 48, 72])), lat, lon))
+    for i in range(600):  # dense clusters, chains and boundary distances exactly at the limits
+        lat = Decimal(-12) - Decimal(rnd.randint(0, spread)) / Decimal(10000)
+        lon = Decimal(-45) - Decimal(rnd.randint(0, spread)) / Decimal(10000)
+        hours = rnd.choice([0, 6, 12, 24, 30, 48, 72]) if i % 2 else rnd.randint(0, 96)
+        pts.add((base + dt.timedelta(hours=hours, minutes=rnd.choice([0, 0, 30])), lat, lon))
     pts |= {(base, Decimal("-13.000000"), Decimal("-46.000000")), (base + dt.timedelta(hours=24),
             Decimal("-13.010000"), Decimal("-46.010000"))}
     rows = [(p[1], p[2], p[0]) for p in pts]
