@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brasa.operators import feed_checks as C
+from brasa.operators import feed_quality as C
 from brasa.operators import hotspot_analytics as A
 from brasa.operators import hotspots as H
 from brasa.params import AS_OF, STATE, TIME_FORMAT

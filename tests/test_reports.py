@@ -65,7 +65,7 @@ def test_lenient_collation(spark):
 
 
 def test_pending_periods_defaults_and_january(spark, sf):
-    from brasa.operators.feed_checks import period_manifest
+    from brasa.operators.feed_quality import period_manifest
     from brasa.plans import hotspot_jobs
 
     got = {(r.grao, r.periodo) for r in hotspot_jobs.pending_periods(spark, sf).collect()}
