@@ -10,7 +10,7 @@ NAMES = [
     "movement_log_dedupe", "movement_log_audit", "case_current_flag_anomalies", "case_movement_history",
     "area_handoff_matrix", "area_backlog_current", "user_workload_current", "area_dwell_time",
     "case_watched_reentries", "area_daily_flow", "case_cycle_time", "case_status_transitions",
-    "case_path_variants",
+    "case_path_variants", "arrivals_lenient_collation",
 ]
 
 
