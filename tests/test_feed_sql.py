@@ -7,7 +7,8 @@ from brasa.plans import hotspot_jobs
 from tests.compare import assert_same
 
 
-@pytest.mark.parametrize("name", ["zip_member_resolve", "pending_periods"])
+@pytest.mark.parametrize("name", ["zip_member_resolve", "pending_periods", "csv_encoding_detect",
+                                  "feed_header_validate", "file_load_status"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_against_sql(spark, data_root, name, folder):
     base = f"{data_root}/{folder}"
