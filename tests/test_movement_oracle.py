@@ -19,7 +19,9 @@ def test_against_sql(spark, sf, name):
     assert_same(getattr(case_jobs, name)(spark, sf), load(name), sf)
 
 
-@pytest.mark.parametrize("name", NAMES + ["case_routing_report", "previous_status", "first_exit_per_case"])
+@pytest.mark.parametrize("name", NAMES + ["case_routing_report", "previous_status", "first_exit_per_case",
+                                  "first_arrival_per_area", "first_arrival_per_case", "current_status",
+                                  "client_pick", "case_municipality"])
 def test_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(case_jobs, name)(spark, odd), load(name), odd)
