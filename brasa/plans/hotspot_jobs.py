@@ -15,7 +15,7 @@ from brasa.operators import hotspot_analytics as A
 from brasa.operators import hotspots as H
 from brasa.params import AS_OF, STATE, TIME_FORMAT
 from brasa.plans import hotspot_loads as L
-from brasa.session import fresh_work_dir, use_utc
+from brasa.session import ensure_checkpointing, fresh_work_dir, use_utc
 from brasa.sinks.hotspot_table import TABLE_COLUMNS, HotspotTable
 from brasa.sources import feed
 from brasa.sources.tables import Tables
@@ -203,11 +203,24 @@ def clustered_hotspot_write(spark: SparkSession, base_dir: str, table_path: str
 
 # -- analyses of the stored table ---------------------------------------------
 
-def stored_detections(spark: SparkSession, base_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """The table the annual rebuild plus the monthly/daily stream ends with, computed in one job."""
-    t = _tables(spark, base_dir)
-    files = L.annual_files(t.focos_arquivos, as_of) + L.stream_files(t.focos_arquivos)
-    return L.replayed_table(spark, t.focos_arquivos, t.focos_linhas, files).select(*TABLE_COLUMNS)
+_REPLAYS: dict[tuple, DataFrame] = {}
+
+
+def stored_detections(spark: SparkSession, base_dir: str, as_of: _dt.date = AS_OF,
+                      state: str = STATE) -> DataFrame:
+    """The table the annual rebuild plus the monthly/daily stream ends with, computed in one job.
+
+    The result is checkpointed (reliably, under the session's checkpoint
+    folder) and shared by the analyses of the same inputs within a session.
+    """
+    key = (spark.sparkContext.applicationId, base_dir, as_of, state)
+    if key not in _REPLAYS:
+        t = _tables(spark, base_dir)
+        files = L.annual_files(t.focos_arquivos, as_of) + L.stream_files(t.focos_arquivos)
+        ensure_checkpointing(spark)
+        _REPLAYS[key] = L.replayed_table(spark, t.focos_arquivos, t.focos_linhas, files, state).select(
+            *TABLE_COLUMNS).checkpoint()
+    return _REPLAYS[key]
 
 
 def hotspot_counts_by_municipality_month(spark: SparkSession, base_dir: str) -> DataFrame:
