@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brasa.llm import repetition
+from brasa.llm import language, repetition, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,3 +18,28 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                "longest_repeat")
     return repetition.repetition_rules(documents(spark, folder)).select(*columns)
+
+
+def held_out() -> Column:
+    """A fixed fifth of all documents, on which nothing is trained."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def language_identification(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by models trained on the documents that are not held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = language.train(docs.where(~held_out()).select("text", "lang"))
+    columns = ("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    return language.identify(documents(spark, folder).withColumn("held_out", held_out()), model).select(*columns)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Weights:
+    """Weights trained on the labelled documents that are not held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
+    return toxicity.train(documents(spark, folder), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs = documents(spark, folder).withColumn("held_out", held_out())
+    return toxicity.score(docs, toxicity_model(spark, folder)).select("doc_id", "held_out", "score", "predicted")
