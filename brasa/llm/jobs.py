@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.llm import language, repetition, toxicity
+from brasa.llm import language, repetition, shingle_join, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +43,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document."""
     docs = documents(spark, folder).withColumn("held_out", held_out())
     return toxicity.score(docs, toxicity_model(spark, folder)).select("doc_id", "held_out", "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document: runs of three words shared to nine tenths or more."""
+    docs = documents(spark, folder).withColumnRenamed("doc_id", "id")
+    return shingle_join.near_duplicates(docs, shingle_join.Rule(3, 90)).withColumnRenamed("id", "doc_id")
