@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.llm import language, repetition, shingle_join, toxicity
+from brasa.llm import language, repetition, shingle_join, toxicity, vector_join
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +49,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document: runs of three words shared to nine tenths or more."""
     docs = documents(spark, folder).withColumnRenamed("doc_id", "id")
     return shingle_join.near_duplicates(docs, shingle_join.Rule(3, 90)).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding among those with its label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_join.near_vectors(vectors.toDF("id", "vec", "label")).withColumnRenamed("id", "vec_id")
