@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.llm import language, repetition, shingle_join, toxicity, vector_join
+from brasa.llm import (byte_bpe, language, packing, repetition, secret_ledger, shingle_join, token_orc, tokens,
+                       toxicity, vector_join)
+from brasa.session import fresh_work_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +59,37 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every embedding among those with its label."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return vector_join.near_vectors(vectors.toDF("id", "vec", "label")).withColumnRenamed("id", "vec_id")
+
+
+def secret_scan(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document. Give the same ``ledger`` again to scan only what is new since."""
+    found = secret_ledger.scan_history(documents(spark, folder), ledger or fresh_work_dir(spark, "secrets"))
+    base = F.filter("findings", lambda f: f["kind"] != "pem")
+    counts = [F.expr(f"size(filter(findings, f -> f.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts,
+                        F.sha2(secret_ledger.span_list(base), 256).alias("base_sha256"),
+                        secret_ledger.span_list(F.col("findings")).alias("spans"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe_digests(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Token counts and digests of the ids and decoded bytes of every document."""
+    return byte_bpe.encoding_digests(documents(spark, folder), ranks or _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None, path: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to ORC files and list what the files hold."""
+    path = path or fresh_work_dir(spark, "token-files")
+    vocabulary = tokens.Vocabulary.load(tokenizer or _tokenizer("word_bpe_49k.json"), spaced=False, end=1)
+    token_orc.write_tokens(documents(spark, folder), path, vocabulary)
+    return token_orc.token_index(token_orc.read_tokens(spark, path))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents as pieces of training sequences of 1024 ids."""
+    vocabulary = tokens.Vocabulary.load(tokenizer or _tokenizer("byte_bpe_50k.json"), spaced=True, end=0)
+    return packing.pack(documents(spark, folder), vocabulary).drop("ids")
