@@ -18,6 +18,9 @@ from brasa.session import ensure_checkpointing
 BROADCAST_IDS = 2_000_000
 
 
+PARITIES = [f"p{k}" for k in range(8)]
+
+
 class Rule(NamedTuple):
     """Texts link if they share at least ``percent`` of their distinct runs of ``words`` words."""
 
@@ -157,11 +160,30 @@ def _to_centres(shared: DataFrame) -> DataFrame:
             .select("a", F.col("set_key").alias("b")).distinct())
 
 
+def sketches(texts: DataFrame, rule: Rule) -> DataFrame:
+    """``(set_key, size, p0 .. p7)``: the parity of a set's members in each of 512 buckets.
+
+    Two sets differ in at least as many members as their parities do.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            text, values = shingles(block["text"], rule.words)
+            bucket, bits = mix(values + np.uint64(2)), np.zeros((block.num_rows, 8), np.uint64)
+            np.bitwise_xor.at(bits, (text, bucket >> np.uint64(61)), np.uint64(1) << (bucket & np.uint64(63)))
+            sizes = pa.array(np.bincount(text, minlength=block.num_rows))
+            yield pa.RecordBatch.from_arrays(
+                [block["set_key"], sizes, *(pa.array(bits[:, k].view(np.int64)) for k in range(8))],
+                ["set_key", "size", *PARITIES])
+    columns = ", ".join(f"{p} long" for p in PARITIES)
+    return texts.select("set_key", "text").mapInArrow(run, f"set_key long, size long, {columns}")
+
+
 def _rare_pairs(texts: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
     """Pairs of sets of different components that share one of their rarest shingles.
 
     Linked sets share a shingle among the rarest ``n - ceil(p n) + 1`` of either.
     A copy whose own edits fill that many shingles needs no comparison at all.
+    Pairs whose sizes or parities already rule a link out are not formed.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -179,8 +201,14 @@ def _rare_pairs(texts: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("set_key").orderBy("n", "shingle"))
     rare = (rows.join(counts, "shingle").withColumn("rank", rank).where("rank <= prefix and lo < hi")
             .select("shingle", "set_key", "component").checkpoint())
-    a, b = rare.toDF("shingle", "a", "ca"), rare.toDF("shingle", "b", "cb")
-    return a.join(b, "shingle").where("ca < cb").select("a", "b").distinct()
+    rare = rare.join(sketches(texts, rule), "set_key").checkpoint()
+    a, b = (rare.withColumnsRenamed({c: f"{c}_{side}" for c in rare.columns if c != "shingle"}) for side in "ab")
+    apart = sum(F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES)
+    total = F.col("size_a") + F.col("size_b")
+    possible = (F.col("component_a") < F.col("component_b")) & (apart * (100 + rule.percent) <= total * (100 - rule.percent))
+    alike = 100 * F.least("size_a", "size_b") >= rule.percent * F.greatest("size_a", "size_b")
+    return (a.join(b, (a["shingle"] == b["shingle"]) & possible & alike)
+            .select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
