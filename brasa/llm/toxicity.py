@@ -42,7 +42,7 @@ def features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, bits: int, rate: float = 1.0, smoothing: float = 1.0,
-        l1: float = 12.0, l2: float = 0.1, epochs: int = 3) -> Weights:
+        l1: float = 16.0, l2: float = 0.1, epochs: int = 8) -> Weights:
     """Follow the regularised leader over examples given as arrays of distinct slots.
 
     Each coordinate has its own learning rate, which falls with its squared
