@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.llm import (byte_bpe, language, packing, repetition, secret_ledger, shingle_join, token_orc, tokens,
-                       toxicity, vector_join)
+from brasa.llm import (byte_bpe, language, line_join, packing, repetition, secret_ledger, shingle_join,
+                       token_orc, tokens, toxicity, vector_join)
 from brasa.session import fresh_work_dir
 
 
@@ -89,7 +89,16 @@ def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None,
     return token_orc.token_index(token_orc.read_tokens(spark, path))
 
 
+def packing_vocabulary(tokenizer: str | None = None) -> tokens.Vocabulary:
+    """The vocabulary of packed sequences; documents end with id 0."""
+    return tokens.Vocabulary.load(tokenizer or _tokenizer("byte_bpe_50k.json"), spaced=True, end=0)
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents as pieces of training sequences of 1024 ids."""
-    vocabulary = tokens.Vocabulary.load(tokenizer or _tokenizer("byte_bpe_50k.json"), spaced=True, end=0)
-    return packing.pack(documents(spark, folder), vocabulary).drop("ids")
+    return packing.pack(documents(spark, folder), packing_vocabulary(tokenizer)).drop("ids")
+
+
+def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of equal or nearly equal lines that each line of all documents belongs to."""
+    return line_join.line_classes(documents(spark, folder))

@@ -67,5 +67,5 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = 1024) -> DataFra
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(parts, pa.binary())],
                                              [c.split()[0] for c in PIECE.split(", ")])
 
-    return (table.join(bases, "part").select("doc_id", (F.col("base") + F.col("first")).alias("at"), "ids")
+    return (table.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("first")).alias("at"), "ids")
             .mapInArrow(cut, PIECE))

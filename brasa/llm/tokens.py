@@ -21,6 +21,12 @@ SPACED_PIECES = re.compile(f" ?[{_LETTERS}]+|{_ENDINGS}| ?[{_NUMBERS}]+| ?[^{_SP
 LOWER_PIECES = re.compile(f"[{_LETTERS}]+|{_ENDINGS}|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+")
 
 
+# Byte-level vocabularies write each byte as a visible character: itself if it is one, else the next from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = [b for b in range(256) if b not in set(_VISIBLE)]
+_WRITTEN = {b: 256 + k for k, b in enumerate(_HIDDEN)}
+
+
 class Vocabulary(NamedTuple):
     """A tokenizer file's content, how it cuts texts, and the id that ends each document."""
 
@@ -41,12 +47,14 @@ class Encoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process per core
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
         self.vocabulary, self.size = vocabulary, size
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.size:
             self.clear()
-        ids = self[piece] = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        written = piece.encode().decode("latin-1").translate(_WRITTEN)
+        ids = self[piece] = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
