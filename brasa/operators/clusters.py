@@ -24,6 +24,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brasa.operators.components import components
 from brasa.session import ensure_checkpointing
 
 DEGREES = "0.01"
@@ -91,28 +92,6 @@ def _edge_sweep(unsure: DataFrame, pa: DataFrame, pb: DataFrame, limit: Column,
     return (swept.where((F.col("kind") == 1) & (F.col("_best") >= F.col("v"))).select("a", "b").distinct())
 
 
-def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest node id of each node's connected component (ids are longs)."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        # Each node takes the smallest label among itself and its neighbours ...
-        seen = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select(F.col("a").alias("node"), "label")
-        step = labels.unionByName(seen).groupBy("node").agg(F.min("label").alias("label"))
-        # ... then jumps to its label's label, halving chains.
-        target = step.select(F.col("node").alias("_target"), F.col("label").alias("_next"))
-        hop = step.join(target, F.col("label") == F.col("_target"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
-        hop = hop.checkpoint()
-        previous = labels.select(F.col("node").alias("_node"), F.col("label").alias("_old"))
-        changed = (hop.join(previous, F.col("node") == F.col("_node"))
-                   .where(F.col("label") != F.col("_old")).limit(1))
-        labels = hop
-        if changed.count() == 0:
-            break
-    return labels
-
-
 def fire_events(table: DataFrame, degrees: str = DEGREES, hours: int = HOURS) -> DataFrame:
     """One row per fire event with its first member, time span, size and extent."""
     seconds = hours * 3600
@@ -120,7 +99,7 @@ def fire_events(table: DataFrame, degrees: str = DEGREES, hours: int = HOURS) ->
     limit = F.lit(degrees).cast("decimal(10,6)")
     # Read four times below; a reliable checkpoint computes it once and cuts the lineage.
     pts = _cells(table.select("lat", "lon", "data"), degrees, seconds).checkpoint()
-    cell_id = F.xxhash64(*[F.col(c) for c in _CELL])
+    cell_id = F.struct(*_CELL)
     summary = pts.groupBy(*_CELL).agg(
         F.min("lat").alias("lat0"), F.max("lat").alias("lat1"), F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),
         F.min("_t").alias("t0"), F.max("_t").alias("t1")).withColumn("node", cell_id)
@@ -158,9 +137,10 @@ def fire_events(table: DataFrame, degrees: str = DEGREES, hours: int = HOURS) ->
                       & (F.abs(F.col("at") - F.col("bt")) <= seconds))
                .select("a", "b").distinct())
     edges = certain.unionByName(swept).unionByName(checked)
-    labels = _components(edges, summary.select("node"))
+    labels = components(edges).toDF("node", "label")
 
-    members = pts.withColumn("node", cell_id).join(labels, "node")
+    members = (pts.withColumn("node", cell_id).join(labels, "node", "left")
+               .withColumn("label", F.coalesce("label", "node")))
     events = members.groupBy("label").agg(
         F.min(F.struct("data", "lat", "lon")).alias("rep"), F.min("data").alias("first_seen"),
         F.max("data").alias("last_seen"), F.count(F.lit(1)).cast("bigint").alias("members"),

@@ -48,10 +48,15 @@ def flag_rows(rows: DataFrame, state: str = STATE, time_format: str = TIME_FORMA
             .withColumn("data", F.try_to_timestamp(F.col("data_text"), F.lit(time_format)).cast("timestamp_ntz"))
             .withColumn("_lat6", F.round(F.col("_lat_exact"), 6))
             .withColumn("_lon6", F.round(F.col("_lon_exact"), 6)))
-    valid = (F.col("_in_state") & F.col("_lat_exact").isNotNull() & F.col("_lon_exact").isNotNull()
-             & F.col("data").isNotNull())
-    reason = (F.when(F.abs(F.col("_lat6")) >= COORD_LIMIT, F.lit("lat"))
-              .when(F.abs(F.col("_lon6")) >= COORD_LIMIT, F.lit("lon")))
+    # A number too long for the exact type is still a number, beyond the stored range.
+    size = {side: F.coalesce(F.abs(F.col(f"_{side}6")).cast("double"), F.abs(F.col(f"{side}_text").try_cast("double")))
+            for side in ("lat", "lon")}
+    numbers = [F.col(f"_{side}_exact").isNotNull() | F.coalesce(
+        (size[side] >= COORD_LIMIT) & (size[side] < float("inf")), F.lit(False)) for side in ("lat", "lon")]
+    valid = F.col("_in_state") & numbers[0] & numbers[1] & F.col("data").isNotNull()
+    if "_fields_ok" in rows.columns:  # a line with too few or too many fields gives no row
+        valid = valid & F.col("_fields_ok")
+    reason = F.when(size["lat"] >= COORD_LIMIT, F.lit("lat")).when(size["lon"] >= COORD_LIMIT, F.lit("lon"))
     for name, width in TEXT_LIMITS:
         reason = reason.when(F.char_length(F.col(name)) > width, F.lit(name))
     return (rows.withColumn("_valid", valid)

@@ -7,10 +7,11 @@ keeps a case holding a large share of the log from landing in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brasa.session import lookup
 
 
 def dedupe_movements(movements: DataFrame) -> DataFrame:
@@ -58,9 +59,9 @@ def movement_log_audit(movements: DataFrame, processo: DataFrame, area: DataFram
     whole = movements.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("movimento_id").alias("movements"))
     whole = whole.withColumn("repeated_rows", F.col("rows") - F.col("movements"))
     mov = dedupe_movements(movements)
-    areas = lookup(area.select(F.col("area_id").alias("_area")).distinct())
-    users = lookup(usuario.select(F.col("usuario_id").alias("_user")).distinct())
-    statuses = lookup(status_names(codes).select(F.col("status_processo_id").alias("_status")))
+    areas = area.select(F.col("area_id").alias("_area")).distinct()
+    users = usuario.select(F.col("usuario_id").alias("_user")).distinct()
+    statuses = status_names(codes).select(F.col("status_processo_id").alias("_status"))
     cases = processo.select(F.col("processo_id").alias("_case")).distinct()
 
     flagged = (
@@ -135,7 +136,7 @@ def area_backlog_current(movements: DataFrame, area: DataFrame) -> DataFrame:
     per_case = cur.groupBy("area_id", "processo_id").agg(F.min("data_hora").alias("t"))
     per_area = per_case.groupBy("area_id").agg(
         F.count("processo_id").cast("bigint").alias("cases"), F.min("t").alias("oldest_at"))
-    names = lookup(area.select("area_id", "sigla").dropDuplicates(["area_id"]))
+    names = area.select("area_id", "sigla").dropDuplicates(["area_id"])
     return per_area.join(names, "area_id", "left").select("area_id", "sigla", "cases", "oldest_at")
 
 
@@ -146,7 +147,7 @@ def user_workload_current(movements: DataFrame, usuario: DataFrame) -> DataFrame
     per_case = cur.groupBy("usuario_id", "processo_id").agg(F.max("data_hora").alias("t"))
     per_user = per_case.groupBy("usuario_id").agg(
         F.count("processo_id").cast("bigint").alias("cases"), F.max("t").alias("latest_at"))
-    names = lookup(usuario.select("usuario_id", "nome").dropDuplicates(["usuario_id"]))
+    names = usuario.select("usuario_id", "nome").dropDuplicates(["usuario_id"])
     return per_user.join(names, "usuario_id", "left").select("usuario_id", "nome", "cases", "latest_at")
 
 
@@ -173,12 +174,16 @@ def exact_distinct_where_small(df: DataFrame, keys: list[str], value: str, estim
     Only the groups with small estimates are re-counted, through a (key, value)
     de-duplication that spreads every group over many tasks.
     """
-    small = estimate.where(F.col(estimate_col) < below).select(*keys)
-    exact = (df.join(small, keys, "left_semi").select(*keys, value).where(F.col(value).isNotNull())
-             .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimate.join(exact, keys, "left")
+    def same_group(left: DataFrame, right: DataFrame) -> Column:  # null is a group of its own
+        return reduce(Column.__and__, [left[k].eqNullSafe(right[f"_{k}"]) for k in keys])
+
+    named = [F.col(k).alias(f"_{k}") for k in keys]
+    small = estimate.where(F.col(estimate_col) < below).select(*named)
+    exact = (df.join(small, same_group(df, small), "left_semi").select(*keys, value).where(F.col(value).isNotNull())
+             .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")).select(*named, "_exact"))
+    return (estimate.join(exact, same_group(estimate, exact), "left")
             .withColumn(estimate_col, F.coalesce(F.col("_exact").cast("double"), F.col(estimate_col).cast("double")))
-            .drop("_exact"))
+            .select(*estimate.columns))
 
 
 def area_monthly_distinct_cases_approx(movements: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from brasa.operators.movements import code_names, dedupe_movements, is_blank, live, status_names
 from brasa.params import CASE_STATE_CODE, EXCLUDED_SENDERS, NO_MUNICIPALITY, WATCHED_AREAS
-from brasa.session import lookup
 
 REPORT_COLUMNS: list[tuple[str, str]] = [
     # (column name, export label); the labels are the report's published headers.
@@ -118,11 +117,11 @@ def case_cycle_time(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS
 
 
 def _user_names(usuario: DataFrame) -> DataFrame:
-    return lookup(usuario.select("usuario_id", "nome").dropDuplicates(["usuario_id"]))
+    return usuario.select("usuario_id", "nome").dropDuplicates(["usuario_id"])
 
 
 def _area_lookup(area: DataFrame) -> DataFrame:
-    return lookup(area.select("area_id", "area", "sigla").dropDuplicates(["area_id"]))
+    return area.select("area_id", "area", "sigla").dropDuplicates(["area_id"])
 
 
 def current_status(movements: DataFrame, usuario: DataFrame, area: DataFrame, codes: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ def current_status(movements: DataFrame, usuario: DataFrame, area: DataFrame, co
     cur = dedupe_movements(live(movements).where(F.col("fim_da_fila") == 1))
     users = _user_names(usuario)
     areas = _area_lookup(area)
-    statuses = lookup(status_names(codes))
+    statuses = status_names(codes)
     out = (
         cur.join(statuses, "status_processo_id", "left")
         .join(users.select(F.col("usuario_id").alias("usuario_inicio_id"), F.col("nome").alias("current_sender")),
@@ -156,9 +155,9 @@ def client_pick(bridge: DataFrame, cliente: DataFrame, cep: DataFrame, municipio
     picked = picked.select(
         "processo_id", F.col("m.c").alias("cliente_id"), F.col("m.g").alias("gerador_acao"), "registro_count",
         F.when(F.col("registro_count") > 1, F.lit("0")).otherwise(F.col("m.g")).alias("gerador_acao_final"))
-    postcodes = lookup(cep.select("cep_id", F.col("municipio_id").alias("_mun"),
+    postcodes = (cep.select("cep_id", F.col("municipio_id").alias("_mun"),
                                              F.col("uf_id").alias("_uf")).dropDuplicates(["cep_id"]))
-    places = lookup(municipio.select(F.col("municipio_id").alias("_mun"), F.col("uf_id").alias("_uf"),
+    places = (municipio.select(F.col("municipio_id").alias("_mun"), F.col("uf_id").alias("_uf"),
                                                 F.col("municipio").alias("client_municipality"),
                                                 F.col("uf_id").alias("client_state"))
                                .dropDuplicates(["_mun", "_uf"]))
@@ -192,7 +191,7 @@ def previous_status(movements: DataFrame, usuario: DataFrame, area: DataFrame, c
         _newest_key().alias("k"), F.col("status_processo_id").alias("s"), F.col("usuario_inicio_id").alias("u"),
         F.col("previous_sender_area").alias("a"))).alias("m"))
     users = _user_names(usuario)
-    statuses = lookup(status_names(codes))
+    statuses = status_names(codes)
     out = (best.select("processo_id", F.col("m.k.t").alias("previous_at"), F.col("m.s").alias("status_processo_id"),
                        F.col("m.u").alias("usuario_id"), F.col("m.a").alias("previous_sender_area"))
            .join(statuses, "status_processo_id", "left")
@@ -203,10 +202,10 @@ def previous_status(movements: DataFrame, usuario: DataFrame, area: DataFrame, c
 
 def _preferred_and_general(municipio_ba: DataFrame, municipio: DataFrame,
                            state_code: str = CASE_STATE_CODE) -> tuple[DataFrame, DataFrame]:
-    preferred = lookup(
+    preferred = (
         municipio_ba.where(F.col("uf_id") == state_code)
         .select("municipio_id", F.col("municipio").alias("_preferred")).dropDuplicates(["municipio_id"]))
-    general = lookup(
+    general = (
         municipio.where(F.col("uf_id") == state_code)
         .select("municipio_id", F.col("municipio").alias("_general")).dropDuplicates(["municipio_id"]))
     return preferred, general
@@ -251,9 +250,9 @@ def case_routing_report(movements: DataFrame, processo: DataFrame, bridge: DataF
     preferred, general = _preferred_and_general(municipio_ba, municipio)
     areas = _area_lookup(area)
     users = _user_names(usuario)
-    fam = lookup(code_names(codes, "familia_processo", "familia_processo_id", "case_family"))
-    grp = lookup(code_names(codes, "grupo_tipo_processo", "grupo_tipo_processo_id", "case_group"))
-    typ = lookup(code_names(codes, "tipo_processo", "tipo_processo_id", "case_type"))
+    fam = code_names(codes, "familia_processo", "familia_processo_id", "case_family")
+    grp = code_names(codes, "grupo_tipo_processo", "grupo_tipo_processo_id", "case_group")
+    typ = code_names(codes, "tipo_processo", "tipo_processo_id", "case_type")
     full = (by_case.join(fam, "familia_processo_id", "left")
             .join(grp, "grupo_tipo_processo_id", "left")
             .join(typ, "tipo_processo_id", "left")

@@ -15,7 +15,7 @@ from brasa.operators import hotspot_analytics as A
 from brasa.operators import hotspots as H
 from brasa.params import AS_OF, STATE, TIME_FORMAT
 from brasa.plans import hotspot_loads as L
-from brasa.session import ensure_checkpointing, fresh_work_dir, use_utc
+from brasa.session import fresh_work_dir, use_utc
 from brasa.sinks.hotspot_table import TABLE_COLUMNS, HotspotTable
 from brasa.sources import feed
 from brasa.sources.tables import Tables
@@ -141,14 +141,16 @@ def hotspots_annual_rebuild(spark: SparkSession, base_dir: str, table_path: str
 
 def _after_annual(spark: SparkSession, t: Tables, path: str, files: list[str], as_of: _dt.date,
                   state: str) -> HotspotTable:
-    L.annual_rebuild(spark, t.focos_arquivos, t.focos_linhas, path, as_of, state)
+    """Load ``files`` into the table at ``path``, which starts from the yearly archives if there is none yet."""
+    if not HotspotTable(spark, path).exists():
+        L.annual_rebuild(spark, t.focos_arquivos, t.focos_linhas, path, as_of, state)
     L.load_files(spark, t.focos_arquivos, t.focos_linhas, path, files, state)
     return HotspotTable(spark, path)
 
 
 def hotspots_monthly_load(spark: SparkSession, base_dir: str, table_path: str | None = None,
                           months: list[str] | None = None, as_of: _dt.date = AS_OF, state: str = STATE) -> DataFrame:
-    """Annual rebuild, then each month's file inserting only new keys."""
+    """Add each month's file to the stored table, inserting only new keys."""
     t = _tables(spark, base_dir)
     files = L.exact_period_files(t.focos_arquivos, "mensal", months)
     return _after_annual(spark, t, _table_path(spark, table_path, "monthly"), files, as_of, state).read()
@@ -156,7 +158,7 @@ def hotspots_monthly_load(spark: SparkSession, base_dir: str, table_path: str |
 
 def hotspots_daily_load(spark: SparkSession, base_dir: str, table_path: str | None = None,
                         days: list[str] | None = None, as_of: _dt.date = AS_OF, state: str = STATE) -> DataFrame:
-    """Annual rebuild, then each day's file inserting only new keys."""
+    """Add each day's file to the stored table, inserting only new keys."""
     t = _tables(spark, base_dir)
     files = L.exact_period_files(t.focos_arquivos, "diario", days)
     return _after_annual(spark, t, _table_path(spark, table_path, "daily"), files, as_of, state).read()
@@ -164,7 +166,7 @@ def hotspots_daily_load(spark: SparkSession, base_dir: str, table_path: str | No
 
 def hotspots_catchup_load(spark: SparkSession, base_dir: str, table_path: str | None = None,
                           as_of: _dt.date = AS_OF, state: str = STATE) -> DataFrame:
-    """Annual rebuild, then every due monthly and daily file not in the ledger."""
+    """Add every due monthly and daily file that the stored table's ledger lacks."""
     t = _tables(spark, base_dir)
     files = L.due_files(t.focos_arquivos, as_of)
     return _after_annual(spark, t, _table_path(spark, table_path, "catchup"), files, as_of, state).read()
@@ -203,24 +205,15 @@ def clustered_hotspot_write(spark: SparkSession, base_dir: str, table_path: str
 
 # -- analyses of the stored table ---------------------------------------------
 
-_REPLAYS: dict[tuple, DataFrame] = {}
-
-
 def stored_detections(spark: SparkSession, base_dir: str, as_of: _dt.date = AS_OF,
                       state: str = STATE) -> DataFrame:
     """The table the annual rebuild plus the monthly/daily stream ends with, computed in one job.
 
-    The result is checkpointed (reliably, under the session's checkpoint
-    folder) and shared by the analyses of the same inputs within a session.
+    It is computed anew each time, so files that have landed since are in it.
     """
-    key = (spark.sparkContext.applicationId, base_dir, as_of, state)
-    if key not in _REPLAYS:
-        t = _tables(spark, base_dir)
-        files = L.annual_files(t.focos_arquivos, as_of) + L.stream_files(t.focos_arquivos)
-        ensure_checkpointing(spark)
-        _REPLAYS[key] = L.replayed_table(spark, t.focos_arquivos, t.focos_linhas, files, state).select(
-            *TABLE_COLUMNS).checkpoint()
-    return _REPLAYS[key]
+    t = _tables(spark, base_dir)
+    files = L.annual_files(t.focos_arquivos, as_of) + L.stream_files(t.focos_arquivos)
+    return L.replayed_table(spark, t.focos_arquivos, t.focos_linhas, files, state).select(*TABLE_COLUMNS)
 
 
 def hotspot_counts_by_municipality_month(spark: SparkSession, base_dir: str) -> DataFrame:

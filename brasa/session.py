@@ -97,21 +97,6 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-_LOOKUPS: dict[tuple[str, int], DataFrame] = {}
-
-
-def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """:func:`broadcast_checked` for lookups read from source tables, checked once per plan.
-
-    Lookups (areas, users, code lists, places) are immutable inputs of a run;
-    equal plans share one cached, checked copy.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    if key not in _LOOKUPS:
-        _LOOKUPS[key] = broadcast_checked(df, max_rows)
-    return _LOOKUPS[key]
-
-
 # Per-file tables (one row per landed feed file) are brought to the driver at
 # most this size; the number of landed files grows by a few per day.
 SMALL_TABLE_LIMIT = 200_000

@@ -38,7 +38,10 @@ def stamp(run_time: _dt.datetime) -> str:
 
 def labelled(report: DataFrame) -> DataFrame:
     """Report columns renamed to their export labels."""
-    return report.select(*[F.col(name).alias(label) for name, label in REPORT_COLUMNS])
+    times = {name for name, kind in report.dtypes if kind.startswith("timestamp")}
+    # As text, times keep their fractional seconds, if they have any.
+    return report.select(*[(F.col(name).cast("string") if name in times else F.col(name)).alias(label)
+                           for name, label in REPORT_COLUMNS])
 
 
 def _log(spark: SparkSession, export_dir: str, rows: list[tuple]) -> None:

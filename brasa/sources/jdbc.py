@@ -27,10 +27,14 @@ class TableRead:
 
 # Default split of the case tables: the log by its row id, text-keyed tables by
 # the last digit of their zero-padded id, lookups in one read.
+BY_LAST_DIGIT = [f"processo_id LIKE '%{d}'" for d in range(10)]
+# Blank, padded and null ids end in no digit.
+BY_LAST_DIGIT.append("processo_id IS NULL OR (" + " AND ".join(f"NOT {p}" for p in BY_LAST_DIGIT) + ")")
+
 CASE_TABLES: list[TableRead] = [
     TableRead("movimento_processo", column="movimento_id", partitions=64),
-    TableRead("processo", predicates=[f"processo_id LIKE '%{d}'" for d in range(10)]),
-    TableRead("processo_cliente", predicates=[f"processo_id LIKE '%{d}'" for d in range(10)]),
+    TableRead("processo", predicates=BY_LAST_DIGIT),
+    TableRead("processo_cliente", predicates=BY_LAST_DIGIT),
     TableRead("cliente", column="cliente_id", partitions=8),
     *[TableRead(n, partitions=1) for n in ("area", "usuario", "codigo_processo", "municipio", "municipio_ba", "cep")],
 ]

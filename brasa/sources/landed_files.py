@@ -19,7 +19,9 @@ import datetime as _dt
 import io
 import logging
 import posixpath
+import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -48,16 +50,22 @@ def _fetch_partition(dest_dir: str, timeout: int):
             for name, url in zip(batch["arquivo"], batch["url"]):
                 target = posixpath.join(root, name)
                 try:
+                    # Readers never see a partial file: it gets its name once it is complete.
+                    partial = posixpath.join(root, f".{name}.{uuid.uuid4().hex}")
                     with urllib.request.urlopen(url, timeout=timeout) as response, \
-                            filesystem.open_output_stream(target) as sink:
-                        size = 0
+                            filesystem.open_output_stream(partial) as sink:
+                        size, expected = 0, response.headers.get("Content-Length")
                         while chunk := response.read(1 << 20):
                             sink.write(chunk)
                             size += len(chunk)
+                    if expected is not None and size != int(expected):
+                        filesystem.delete_file(partial)
+                        raise OSError(f"{size} of {expected} bytes arrived")
+                    filesystem.move(partial, target)
                     out.append((name, url, target, "ok", size, None))
                 except Exception as exc:  # a failed download is reported, not raised
                     log.warning("download of %s failed: %s", url, exc)
-                    out.append((name, url, None, "failed", 0, str(exc)[:500]))
+                    out.append((name, url, None, "failed", 0, str(exc)))
             yield pd.DataFrame(out, columns=["arquivo", "url", "path", "status", "bytes", "error"])
     return run
 
@@ -92,7 +100,7 @@ def _lines_of(name: str, content: bytes):
                 first = archive.namelist()[0] if archive.namelist() else None
                 return first, "no_member", []
             return member, "ok", _split_lines(archive.read(member))
-    except zipfile.BadZipFile:
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError, ValueError):
         return None, "corrupt", []
 
 
