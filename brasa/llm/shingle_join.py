@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasa.llm.words import LOWER, blocks, find_words, joined, mix
@@ -45,9 +45,9 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _bands(percent: int) -> np.ndarray:
     """The smallest set size of each band; partners lie in the same band or the next."""
-    edges = [1]
+    edges, step = [1], max(137, 10_000 // percent + 1)  # in percent; wider bands need more signatures a set
     while edges[-1] < 1 << 40:
-        edges.append(max(edges[-1] + 1, edges[-1] * 10 ** 6 // percent ** 3))
+        edges.append(max(edges[-1] + 1, edges[-1] * step // 100))
     return np.array(edges)
 
 
@@ -147,7 +147,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
     return pairs.join(one, "b").join(other, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _to_centres(shared: DataFrame) -> DataFrame:
+def _to_centres(shared: DataFrame, traits: DataFrame, rule: Rule) -> DataFrame:
     """Pair the sets of each signature with the one among them that shares most signatures.
 
     Edited copies of a text differ more from each other than from the original,
@@ -156,8 +156,11 @@ def _to_centres(shared: DataFrame) -> DataFrame:
     fame = shared.groupBy("set_key").agg(F.count(F.lit(1)).alias("fame"))
     ranked = shared.join(fame, "set_key")
     centre = ranked.groupBy("signature").agg(F.max(F.struct("fame", "set_key"))["set_key"].alias("a"))
-    return (shared.join(centre, "signature").where("a != set_key")
-            .select("a", F.col("set_key").alias("b")).distinct())
+    pairs = (shared.join(centre, "signature").where("a != set_key")
+             .select("a", F.col("set_key").alias("b")).distinct())
+    a, b = (traits.withColumnsRenamed({c: f"{c}_{side}" for c in traits.columns[1:]}).withColumnRenamed("set_key", side)
+            for side in "ab")
+    return pairs.join(a, "a").join(b, "b").where(_possible(rule)).select("a", "b")
 
 
 def sketches(texts: DataFrame, rule: Rule) -> DataFrame:
@@ -178,7 +181,19 @@ def sketches(texts: DataFrame, rule: Rule) -> DataFrame:
     return texts.select("set_key", "text").mapInArrow(run, f"set_key long, size long, {columns}")
 
 
-def _rare_pairs(texts: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
+def _sides(rows: DataFrame, shared: str) -> tuple[DataFrame, DataFrame]:
+    """The rows twice, for a join with themselves on the column ``shared``."""
+    return tuple(rows.withColumnsRenamed({c: f"{c}_{side}" for c in rows.columns if c != shared}) for side in "ab")
+
+
+def _possible(rule: Rule) -> Column:
+    """Whether the sizes and parities of two sets (columns ending in _a and _b) leave room for a link."""
+    apart = sum(F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES)
+    alike = 100 * F.least("size_a", "size_b") >= rule.percent * F.greatest("size_a", "size_b")
+    return alike & (apart * (100 + rule.percent) <= (F.col("size_a") + F.col("size_b")) * (100 - rule.percent))
+
+
+def _rare_pairs(texts: DataFrame, groups: DataFrame, traits: DataFrame, rule: Rule) -> DataFrame:
     """Pairs of sets of different components that share one of their rarest shingles.
 
     Linked sets share a shingle among the rarest ``n - ceil(p n) + 1`` of either.
@@ -200,14 +215,10 @@ def _rare_pairs(texts: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
                                          F.max("component").alias("hi"))
     rank = F.row_number().over(Window.partitionBy("set_key").orderBy("n", "shingle"))
     rare = (rows.join(counts, "shingle").withColumn("rank", rank).where("rank <= prefix and lo < hi")
-            .select("shingle", "set_key", "component").checkpoint())
-    rare = rare.join(sketches(texts, rule), "set_key").checkpoint()
-    a, b = (rare.withColumnsRenamed({c: f"{c}_{side}" for c in rare.columns if c != "shingle"}) for side in "ab")
-    apart = sum(F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in PARITIES)
-    total = F.col("size_a") + F.col("size_b")
-    possible = (F.col("component_a") < F.col("component_b")) & (apart * (100 + rule.percent) <= total * (100 - rule.percent))
-    alike = 100 * F.least("size_a", "size_b") >= rule.percent * F.greatest("size_a", "size_b")
-    return (a.join(b, (a["shingle"] == b["shingle"]) & possible & alike)
+            .select("shingle", "set_key", "component"))
+    a, b = _sides(rare.join(traits, "set_key").checkpoint(), "shingle")
+    possible = (F.col("component_a") < F.col("component_b")) & _possible(rule)
+    return (a.join(b, (a["shingle"] == b["shingle"]) & possible)
             .select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct())
 
 
@@ -226,14 +237,19 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     keys = set_keys(docs, rule).checkpoint()
     shared = shared_signatures(docs, rule).checkpoint()
     texts = _texts_of(docs, keys, shared)
-    links = confirmed(_to_centres(shared), texts, rule).checkpoint()
+    traits = sketches(texts, rule).checkpoint()
+    links = confirmed(_to_centres(shared, traits, rule), texts, rule).checkpoint()
     found = components(links).toDF("set_key", "component")
     placed = shared.join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     split = (placed.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("signature"))
-    apart = placed.join(split, "signature", "left_semi").select("set_key", "component").distinct().checkpoint()
+    # Most of these only share a signature by chance: keep sets with a possible partner in another component.
+    a, b = _sides(placed.join(split, "signature", "left_semi").join(traits, "set_key").checkpoint(), "signature")
+    other = (F.col("component_a") != F.col("component_b")) & _possible(rule)
+    apart = (a.join(b, (a["signature"] == b["signature"]) & other, "left_semi")
+             .select(F.col("set_key_a").alias("set_key"), F.col("component_a").alias("component")).distinct().checkpoint())
     if not apart.isEmpty():
-        more = confirmed(_rare_pairs(_texts_of(docs, keys, apart), apart, rule), texts, rule)
+        more = confirmed(_rare_pairs(_texts_of(docs, keys, apart), apart, traits, rule), texts, rule)
         found = components(links.union(more)).toDF("set_key", "component")
     rows = (keys.join(found, "set_key", "left")
             .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))))
