@@ -46,6 +46,16 @@ def letter_parity(line: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)))
 
 
+def pair_parity(line: Column) -> Column:
+    """Like :func:`letter_parity` for 64 classes of neighbouring characters. An edit flips four at most."""
+    def flip(state: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (31 * state["last"] + F.ascii(letter)) % 64)
+        return F.struct(F.ascii(letter).alias("last"), state["bits"].bitwiseXOR(bit).alias("bits"))
+
+    start = F.struct(F.lit(0).alias("last"), F.lit(0).cast("long").alias("bits"))
+    return F.aggregate(F.split(line, ""), start, flip, lambda state: state["bits"])
+
+
 def _picked(rows: DataFrame, keys: DataFrame, by: str) -> DataFrame:
     """Rows whose ``by`` is among the checkpointed ``keys``; those are broadcast only if they are few."""
     return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, by, "left_semi")
@@ -60,13 +70,15 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     members = _picked(signed, shared, "signature").distinct().checkpoint()
     keys = members.select("key").distinct().checkpoint()
     texts = _picked(lines.select("key", "line"), keys, "key").dropDuplicates(["key"]).checkpoint()
-    traits = texts.select("key", F.length("line").alias("length"), letter_parity(F.col("line")).alias("parity"))
+    traits = texts.select("key", F.length("line").alias("length"), letter_parity(F.col("line")).alias("letters"),
+                          pair_parity(F.col("line")).alias("pairs"))
     rows = members.join(traits, "key").checkpoint()
-    a, b = (rows.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "length", "parity")])
+    a, b = (rows.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "length", "letters", "pairs")])
             for side in "ab")
     # Pairs that length or letters already rule out are not formed.
     possible = ((F.col("key_a") < F.col("key_b")) & (F.abs(F.col("length_a") - F.col("length_b")) <= edits)
-                & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * edits))
+                & (F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits)
+                & (F.bit_count(F.col("pairs_a").bitwiseXOR(F.col("pairs_b"))) <= 4 * edits))
     pairs = (a.join(b, (a["signature"] == b["signature"]) & possible)
              .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
     one, other = texts.toDF("a", "line_a"), texts.toDF("b", "line_b")
