@@ -1,15 +1,11 @@
--- One client per case by ROW_NUMBER over the action flag, with a bridge-row count.
-WITH ranked AS (
-  SELECT processo_id, cliente_id, gerador_acao,
-         COUNT(*) OVER (PARTITION BY processo_id) AS registro_count,
-         ROW_NUMBER() OVER (PARTITION BY processo_id ORDER BY gerador_acao ASC NULLS FIRST, cliente_id) AS rn
-  FROM processo_cliente),
-mun AS (SELECT DISTINCT municipio_id, uf_id, municipio FROM municipio)
-SELECT r.processo_id, r.cliente_id, r.gerador_acao, r.registro_count,
-       CASE WHEN r.registro_count > 1 THEN '0' ELSE r.gerador_acao END AS gerador_acao_final,
-       mun.municipio AS client_municipality, mun.uf_id AS client_state
-FROM ranked r
-LEFT JOIN cliente c ON c.cliente_id = r.cliente_id
-LEFT JOIN cep ON cep.cep_id = c.cep_id
-LEFT JOIN mun ON mun.municipio_id = cep.municipio_id AND mun.uf_id = cep.uf_id
-WHERE r.rn = 1
+-- The client shown for a case: lowest action flag, an unset one first, then lowest id.
+SELECT processo_id, pick.client AS cliente_id, pick.flag AS gerador_acao, clients AS registro_count,
+       if(clients > 1, '0', pick.flag) AS gerador_acao_final,
+       municipio AS client_municipality, uf_id AS client_state
+FROM (SELECT processo_id, count(*) AS clients,
+             min({'known': gerador_acao IS NOT NULL, 'flag': gerador_acao, 'client': cliente_id}) AS pick
+      FROM processo_cliente GROUP BY processo_id)
+LEFT JOIN (SELECT cliente_id, municipio, uf_id
+           FROM cliente JOIN cep USING (cep_id)
+           JOIN (SELECT DISTINCT municipio_id, uf_id, municipio FROM municipio) USING (municipio_id, uf_id))
+  ON cliente_id = pick.client
