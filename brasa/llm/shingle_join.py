@@ -20,6 +20,10 @@ BROADCAST_IDS = 2_000_000
 
 PARITIES = [f"p{k}" for k in range(8)]
 
+#: Groups a set gives signatures of at most. Two in five groups hold at most one difference at the threshold, so
+#: linked sets share none of so many with a chance below 1e-13.
+MOST_GROUPS = 64
+
 
 class Rule(NamedTuple):
     """Texts link if they share at least ``percent`` of their distinct runs of ``words`` words."""
@@ -59,25 +63,37 @@ def signatures(text: np.ndarray, values: np.ndarray, sizes: np.ndarray, percent:
     into groups, half as many as k + 1, and each group into three parts. Some
     group then holds at most one difference, so two of its parts agree: a
     signature is a group without one of its parts.
+
+    Unrelated sets would share signatures without members. A few spare groups
+    make up for those: a set leaves them out unless more of its groups than
+    the spare ones have any. Sets of over about 600 members (1,200 at nine
+    tenths) use only the first ``MOST_GROUPS`` groups.
     """
     edges = _bands(percent)
     band = np.searchsorted(edges, np.maximum(sizes, 1), "right") - 1
     found = []
     for up in (0, 1):
-        # A set also joins the next band if a partner can be that large.
-        used = (sizes > 0) & ((up == 0) | (100 * sizes >= percent * edges[band + 1]))
-        largest = edges[band + up + 1] - 1
-        groups = np.where(used, (2 * largest * (100 - percent) // (100 + percent)) // 2 + 1, 0)
+        differences = 2 * (edges[band + up + 1] - 1) * (100 - percent) // (100 + percent)
+        # A set also joins the next band if a partner can be that large. Where none may differ, set keys tell all.
+        used = (sizes > 0) & (differences > 0) & ((up == 0) | (100 * sizes >= percent * edges[band + 1]))
+        needed = differences // 2 + 1
+        spare = np.where(needed < 4, 0, needed // 10 + 1)
+        groups = np.where(used, np.minimum(needed + spare, MOST_GROUPS), 0)
         first = np.concatenate(([0], np.cumsum(3 * groups)))
         own = np.flatnonzero(used[text])
         of, value = text[own], values[own]
-        part = (mix(value) >> np.uint64(11)).astype(np.float64) / (1 << 53) * (3 * groups[of])
-        sums = np.zeros(first[-1], np.uint64)
-        np.add.at(sums, first[of] + part.astype(np.int64), mix(value + np.uint64(1)))
+        part = ((mix(value) >> np.uint64(11)).astype(np.float64) / (1 << 53) * (3 * (needed + spare)[of])).astype(np.int64)
+        inside = part < 3 * groups[of]
+        at, value = (first[of] + part)[inside], value[inside]
+        sums, members = np.zeros(first[-1], np.uint64), np.bincount(at, minlength=first[-1])
+        np.add.at(sums, at, mix(value + np.uint64(1)))
         set_ = np.repeat(np.arange(sizes.size), 3 * groups)
         place = np.arange(first[-1]) - first[set_]
         rest = np.repeat(sums.reshape(-1, 3).sum(axis=1, dtype=np.uint64), 3) - sums
-        found.append((set_, joined(rest, place.astype(np.uint64), (band + up)[set_].astype(np.uint64))))
+        empty = np.repeat(members.reshape(-1, 3).sum(axis=1), 3) == members
+        hollow = np.bincount(set_[::3][empty.reshape(-1, 3).any(axis=1)], minlength=sizes.size)
+        sent = ~empty | ((hollow > spare) & (needed + spare <= MOST_GROUPS))[set_]
+        found.append((set_[sent], joined(rest, place.astype(np.uint64), (band + up)[set_].astype(np.uint64))[sent]))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
