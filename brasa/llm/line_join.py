@@ -101,7 +101,8 @@ def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 32) -> DataFr
     classes = components(similar_lines(lines, edits)).toDF("key", "class")
     placed = (lines.select("doc_id", "line_no", "key").join(classes, "key", "left")
               .withColumn("class", F.coalesce("class", "key")))
-    first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    # Written first, so that the join below can split a class that holds a large share of the lines.
+    first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first")).checkpoint()
     here = F.struct("doc_id", "line_no")
     return placed.join(first, "class").select(
         "doc_id", "line_no", F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"),
