@@ -20,11 +20,6 @@ PUBLICATION = {
 }
 
 
-def period_key(date: Column, grain: str) -> Column:
-    """``yyyy``, ``yyyyMM`` or ``yyyyMMdd`` of a date for the grain."""
-    return F.date_format(date, {"anual": YEAR_KEY, "mensal": MONTH_KEY, "diario": DAY_KEY}[grain])
-
-
 def publication_name(grain: Column, period: Column) -> Column:
     """Published file name of a (grain, period)."""
     out = None
@@ -34,11 +29,6 @@ def publication_name(grain: Column, period: Column) -> Column:
     return out
 
 
-def publication_url(base_url: str, grain: Column, period: Column) -> Column:
-    """URL of a publication under ``base_url``."""
-    return F.concat(F.lit(base_url.rstrip("/") + "/"), publication_name(grain, period))
-
-
 def period_start(grain: Column, period: Column) -> Column:
     """First day of a period."""
     year = period.substr(1, 4).cast("int")
@@ -55,8 +45,3 @@ def period_end(grain: Column, period: Column) -> Column:
     return (F.when(grain == "anual", F.add_months(start, 12))
             .when(grain == "mensal", F.add_months(start, 1))
             .otherwise(F.date_add(start, 1)))
-
-
-def stamp_date(stamp: Column) -> Column:
-    """Date of a ``yyyyMMdd...`` stamp (its first eight characters)."""
-    return F.to_date(F.substring(stamp, 1, 8), DAY_KEY)

@@ -233,8 +233,7 @@ def case_routing_report(movements: DataFrame, processo: DataFrame, bridge: DataF
     cases = processo.select(
         "processo_id", F.col("numero").alias("case_number"), F.col("descricao").alias("description"),
         F.col("data_formacao").alias("opened_at"), "municipio_id", "familia_processo_id",
-        "grupo_tipo_processo_id", "tipo_processo_id", F.lit(True).alias("_present")
-    ).dropDuplicates(["processo_id"])
+        "grupo_tipo_processo_id", "tipo_processo_id", F.lit(True).alias("_present"))
     current = current_status(movements, usuario, area, codes).drop("movimento_id")
     exits = first_exit_per_case(movements, watched)
     clients = client_pick(bridge, cliente, cep, municipio).select("processo_id", "client_municipality", "client_state")

@@ -1,85 +1,26 @@
--- The routing report in relational form: arrival rows joined to every branch by case.
-WITH mov AS (SELECT DISTINCT * FROM movimento_processo),
-st AS (SELECT DISTINCT codigo, nome FROM codigo_processo WHERE tabela = 'status_processo'),
-fam AS (SELECT DISTINCT codigo, nome FROM codigo_processo WHERE tabela = 'familia_processo'),
-grp AS (SELECT DISTINCT codigo, nome FROM codigo_processo WHERE tabela = 'grupo_tipo_processo'),
-typ AS (SELECT DISTINCT codigo, nome FROM codigo_processo WHERE tabela = 'tipo_processo'),
-area_destino AS (
-  SELECT processo_id, area_usuario_destino_id AS area_id, usuario_destino_id AS usuario_id, data_hora,
-         ROW_NUMBER() OVER (PARTITION BY processo_id, area_usuario_destino_id
-                            ORDER BY data_hora ASC NULLS FIRST, movimento_id) AS rn
-  FROM mov
-  WHERE area_usuario_destino_id IN ('0199','0054','0200','0025','0279','0198','0085','0278')
-    AND processo_id IS NOT NULL AND rtrim(processo_id) <> ''),
-filtered_area_destino AS (SELECT * FROM area_destino WHERE rn = 1),
-min_data AS (SELECT processo_id, MIN(data_hora) AS t FROM filtered_area_destino GROUP BY processo_id),
-arrival AS (SELECT f.* FROM filtered_area_destino f JOIN min_data m ON f.processo_id = m.processo_id AND f.data_hora = m.t),
-area_saiu AS (
-  SELECT processo_id, data_hora,
-         ROW_NUMBER() OVER (PARTITION BY processo_id, area_usuario_inicio_id
-                            ORDER BY data_hora ASC NULLS FIRST, movimento_id) AS rn
-  FROM mov
-  WHERE area_usuario_inicio_id IN ('0199','0054','0200','0025','0279','0198','0085','0278')
-    AND area_usuario_destino_id IS NOT NULL
-    AND area_usuario_destino_id NOT IN ('0199','0054','0200','0025','0279','0198','0085','0278')),
-min_data_saiu AS (SELECT processo_id, MIN(data_hora) AS exited_at FROM area_saiu WHERE rn = 1 GROUP BY processo_id),
-ultimo_status AS (
-  SELECT m.processo_id, m.data_hora AS current_at, st.nome AS current_status,
-         ui.nome AS current_sender, ai.sigla AS current_sender_area,
-         ud.nome AS current_owner, ad.sigla AS current_owner_area
-  FROM mov m
-  LEFT JOIN st ON st.codigo = m.status_processo_id
-  LEFT JOIN usuario ui ON ui.usuario_id = m.usuario_inicio_id
-  LEFT JOIN usuario ud ON ud.usuario_id = m.usuario_destino_id
-  LEFT JOIN area ai ON ai.area_id = m.area_usuario_inicio_id
-  LEFT JOIN area ad ON ad.area_id = m.area_usuario_destino_id
-  WHERE m.fim_da_fila = 1 AND m.excluido = 0),
-ranked_cliente AS (
-  SELECT processo_id, cliente_id,
-         ROW_NUMBER() OVER (PARTITION BY processo_id ORDER BY gerador_acao ASC NULLS FIRST, cliente_id) AS rn
-  FROM processo_cliente),
-mun AS (SELECT DISTINCT municipio_id, uf_id, municipio FROM municipio),
-cliente_loc AS (
-  SELECT r.processo_id, mun.municipio AS client_municipality, mun.uf_id AS client_state
-  FROM ranked_cliente r
-  LEFT JOIN cliente c ON c.cliente_id = r.cliente_id
-  LEFT JOIN cep ON cep.cep_id = c.cep_id
-  LEFT JOIN mun ON mun.municipio_id = cep.municipio_id AND mun.uf_id = cep.uf_id
-  WHERE r.rn = 1),
-status_ranked AS (
-  SELECT m.*, a.sigla,
-         ROW_NUMBER() OVER (PARTITION BY m.processo_id ORDER BY m.data_hora DESC NULLS LAST, m.movimento_id DESC) AS rn
-  FROM mov m LEFT JOIN area a ON a.area_id = m.area_usuario_inicio_id
-  WHERE m.excluido = 0),
-eligible AS (SELECT * FROM status_ranked WHERE rn > 1 AND sigla IS NOT NULL AND sigla NOT IN ('ATEND', 'SISTEMA')),
-status_anterior AS (
-  SELECT e.processo_id, e.data_hora AS previous_at, st.nome AS previous_status,
-         u.nome AS previous_sender, e.sigla AS previous_sender_area
-  FROM eligible e
-  LEFT JOIN st ON st.codigo = e.status_processo_id
-  LEFT JOIN usuario u ON u.usuario_id = e.usuario_inicio_id
-  WHERE NOT EXISTS (SELECT 1 FROM eligible o WHERE o.processo_id = e.processo_id AND o.rn < e.rn)),
-ba AS (SELECT DISTINCT municipio_id, municipio FROM municipio_ba WHERE uf_id = 'BA'),
-gen AS (SELECT DISTINCT municipio_id, municipio FROM municipio WHERE uf_id = 'BA')
-SELECT a.processo_id AS case_id, p.numero AS case_number, fam.nome AS case_family, grp.nome AS case_group,
-       typ.nome AS case_type, p.descricao AS description, p.data_formacao AS opened_at,
-       CASE WHEN p.processo_id IS NULL OR p.municipio_id IS NULL THEN 'Sem registro no banco'
-            ELSE COALESCE(ba.municipio, gen.municipio) END AS case_municipality,
-       a.data_hora AS arrived_at, ar.area AS arrival_area, ar.sigla AS arrival_area_abbr, ua.nome AS arrival_owner,
-       us.current_at, us.current_sender, us.current_sender_area, us.current_status, us.current_owner,
-       us.current_owner_area, ms.exited_at, cl.client_municipality, cl.client_state,
-       sa.previous_at, sa.previous_status, sa.previous_sender, sa.previous_sender_area
-FROM arrival a
-LEFT JOIN processo p ON p.processo_id = a.processo_id
-LEFT JOIN fam ON fam.codigo = p.familia_processo_id
-LEFT JOIN grp ON grp.codigo = p.grupo_tipo_processo_id
-LEFT JOIN typ ON typ.codigo = p.tipo_processo_id
-LEFT JOIN ba ON ba.municipio_id = p.municipio_id
-LEFT JOIN gen ON gen.municipio_id = p.municipio_id
-LEFT JOIN area ar ON ar.area_id = a.area_id
-LEFT JOIN usuario ua ON ua.usuario_id = a.usuario_id
-LEFT JOIN ultimo_status us ON us.processo_id = a.processo_id
-LEFT JOIN min_data_saiu ms ON ms.processo_id = a.processo_id
-LEFT JOIN cliente_loc cl ON cl.processo_id = a.processo_id
-LEFT JOIN status_anterior sa ON sa.processo_id = a.processo_id
+-- One row per first arrival and current movement of a case, with what the other queries say about the case.
+WITH code_names AS (SELECT tabela, map(list(codigo), list(nome)) AS names
+                    FROM (SELECT DISTINCT tabela, codigo, nome FROM codigo_processo WHERE codigo IS NOT NULL)
+                    GROUP BY tabela),
+cases AS (SELECT processo_id, numero AS case_number, descricao AS description, data_formacao AS opened_at,
+                 (SELECT names FROM code_names WHERE tabela = 'familia_processo')[familia_processo_id] AS case_family,
+                 (SELECT names FROM code_names WHERE tabela = 'grupo_tipo_processo')[grupo_tipo_processo_id] AS case_group,
+                 (SELECT names FROM code_names WHERE tabela = 'tipo_processo')[tipo_processo_id] AS case_type,
+                 case_municipality
+          FROM processo JOIN (case_municipality.sql) USING (processo_id))
+SELECT processo_id AS case_id, case_number, case_family, case_group, case_type, description, opened_at,
+       if(cases.processo_id IS NULL, 'Sem registro no banco', case_municipality) AS case_municipality,
+       arrival.data_hora AS arrived_at, place.area AS arrival_area, place.sigla AS arrival_area_abbr,
+       owner.nome AS arrival_owner,
+       current_at, current_sender, current_sender_area, current_status, current_owner, current_owner_area,
+       exited_at, client_municipality, client_state,
+       previous_at, previous_status, previous_sender, previous_sender_area
+FROM (first_arrival_per_case.sql) arrival
+LEFT JOIN cases USING (processo_id)
+LEFT JOIN (current_status.sql) USING (processo_id)
+LEFT JOIN (first_exit_per_case.sql) USING (processo_id)
+LEFT JOIN (client_pick.sql) USING (processo_id)
+LEFT JOIN (previous_status.sql) USING (processo_id)
+LEFT JOIN area place ON place.area_id = arrival.area_id
+LEFT JOIN usuario owner ON owner.usuario_id = arrival.usuario_id
 ORDER BY case_id

@@ -1,16 +1,14 @@
--- Rank live movements newest first, skip rank 1, keep the newest eligible one (NOT EXISTS).
-WITH mov AS (SELECT DISTINCT * FROM movimento_processo),
-st AS (SELECT DISTINCT codigo, nome FROM codigo_processo WHERE tabela = 'status_processo'),
-ranked AS (
-  SELECT m.*, a.sigla,
-         ROW_NUMBER() OVER (PARTITION BY m.processo_id ORDER BY m.data_hora DESC NULLS LAST, m.movimento_id DESC) AS rn
-  FROM mov m LEFT JOIN area a ON a.area_id = m.area_usuario_inicio_id
-  WHERE m.excluido = 0),
-eligible AS (SELECT * FROM ranked WHERE rn > 1 AND sigla IS NOT NULL AND sigla NOT IN ('ATEND', 'SISTEMA'))
-SELECT e.processo_id, e.data_hora AS previous_at, st.nome AS previous_status,
-       u.nome AS previous_sender, e.sigla AS previous_sender_area
-FROM eligible e
-LEFT JOIN st ON st.codigo = e.status_processo_id
-LEFT JOIN usuario u ON u.usuario_id = e.usuario_inicio_id
-WHERE NOT EXISTS (SELECT 1 FROM eligible o
-                  WHERE o.processo_id IS NOT DISTINCT FROM e.processo_id AND o.rn < e.rn)
+-- A case's movements as a list, newest first: past its head, the first one not sent by an excluded area.
+SELECT processo_id, past.at AS previous_at, status.nome AS previous_status,
+       sender.nome AS previous_sender, past.sender_area AS previous_sender_area
+FROM (SELECT processo_id,
+             list_filter(list({'at': data_hora, 'status': status_processo_id, 'sender': usuario_inicio_id,
+                               'sender_area': sigla} ORDER BY data_hora DESC NULLS LAST, movimento_id DESC)[2:],
+                         lambda step: step.sender_area NOT IN ('ATEND', 'SISTEMA'))[1] AS past
+      FROM (SELECT DISTINCT * FROM movimento_processo WHERE excluido = 0)
+      LEFT JOIN area ON area_id = area_usuario_inicio_id
+      GROUP BY processo_id)
+LEFT JOIN (SELECT DISTINCT codigo, nome FROM codigo_processo WHERE tabela = 'status_processo') status
+  ON codigo = past.status
+LEFT JOIN usuario sender ON sender.usuario_id = past.sender
+WHERE past IS NOT NULL

@@ -239,11 +239,6 @@ def inserted_by_file(table: HotspotTable, batch: Batch) -> DataFrame:
     return table.spark.createDataFrame([(a, counts.get(a, 0)) for a in batch.files], "arquivo string, inserted long")
 
 
-def load_audit(table: HotspotTable) -> DataFrame:
-    """Per-file counts recorded by the loads of a table."""
-    return table.ledger()
-
-
 def annual_rebuild(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, table_path: str,
                    as_of: _dt.date = AS_OF, state: str = STATE, time_format: str = TIME_FORMAT) -> DataFrame:
     """Rebuild the table from the yearly archives before as_of's year."""
