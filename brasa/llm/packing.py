@@ -53,7 +53,7 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = 1024) -> DataFra
              .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "ids"):
             at, ids = batch["at"].to_numpy(), batch["ids"].to_pylist()
             size = np.array([len(i) // 4 for i in ids], np.int64)
             count = (at + size - 1) // length - at // length + 1

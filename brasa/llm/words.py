@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = np.zeros(256, bool)
@@ -103,12 +104,17 @@ def find_words(column: pa.Array, breaks: np.ndarray = SPACES, fold: np.ndarray |
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows with about ``size`` bytes of text each; a longer text makes a slice of its own."""
+    """Slices of whole rows with about ``size`` bytes of text each; a longer text makes a slice of its own.
+
+    Spark keeps Python workers for later tasks, so free memory goes back to the system after each batch.
+    """
     for batch in batches:
-        ends = np.cumsum(np.diff(utf8(batch.column(column))[1]))
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
             at = to
+        del batch
+        pa.default_memory_pool().release_unused()
