@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brasa.operators import feed_quality as C
 from brasa.operators import hotspot_analytics as A
@@ -32,6 +33,14 @@ def _all_parsed(t: Tables) -> DataFrame:
 
 # -- file checks ------------------------------------------------------------
 
+def period_manifest(spark: SparkSession, base_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Feed files due by ``as_of``: by default the day on which the latest file landed."""
+    if as_of is None:
+        latest = _tables(spark, base_dir).focos_arquivos.agg(F.max("recebido_em").alias("at")).first().at
+        as_of = AS_OF if latest is None else latest.date()
+    return C.period_manifest(spark, as_of)
+
+
 def pending_periods(spark: SparkSession, base_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Due periods whose file had not landed by as_of."""
     return C.pending_periods(spark, _tables(spark, base_dir).focos_arquivos, as_of)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -13,7 +14,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from brasa.operators.routing import case_routing_report
 from brasa.params import EXCLUDED_SENDERS, WATCHED_AREAS
 from brasa.session import fresh_work_dir, use_utc
-from brasa.sinks.report_csv import export_snapshot, live_snapshots, retain_snapshots
+from brasa.sinks.report_csv import csv_records, export_snapshot, live_snapshots, retain_snapshots, write_snapshot
 from brasa.sources.tables import Tables
 
 DEFAULT_RUN_TIMES = (
@@ -29,12 +30,16 @@ def _report(t: Tables, movements: DataFrame, watched=WATCHED_AREAS, excluded=EXC
 
 
 def report_run(spark: SparkSession, base_dir: str, export_dir: str, run_time: _dt.datetime,
-               watched: Sequence[str] = WATCHED_AREAS, excluded: Sequence[str] = EXCLUDED_SENDERS) -> str:
-    """One scheduled run: export a snapshot stamped ``run_time``, then apply retention."""
+               watched: Sequence[str] = WATCHED_AREAS, excluded: Sequence[str] = EXCLUDED_SENDERS,
+               own: Sequence[str] = ()) -> str:
+    """One scheduled run: export a snapshot stamped ``run_time``, then apply retention.
+
+    ``own`` lists earlier snapshots of the same process, whose folders are deleted once expired.
+    """
     use_utc(spark)
     t = Tables(spark, base_dir)
     name = export_snapshot(_report(t, t.movimento_processo, watched, excluded), export_dir, run_time)
-    retain_snapshots(spark, export_dir, run_time)
+    retain_snapshots(spark, export_dir, run_time, own)
     return name
 
 
@@ -42,11 +47,22 @@ def snapshot_retention(spark: SparkSession, base_dir: str, export_dir: str | Non
                        run_times: Sequence[_dt.datetime] = DEFAULT_RUN_TIMES) -> DataFrame:
     """Snapshots still live after a sequence of runs."""
     export_dir = export_dir or fresh_work_dir(spark, "report")
+    own: list[str] = []
     for run_time in run_times:
-        report_run(spark, base_dir, export_dir, run_time)
+        own.append(report_run(spark, base_dir, export_dir, run_time, own=own))
     return live_snapshots(spark, export_dir)
 
 
+def report_csv_export(spark: SparkSession, base_dir: str, export_dir: str | None = None,
+                      run_time: _dt.datetime | None = None) -> DataFrame:
+    """Write the report as a CSV snapshot and return its records by position, the header first."""
+    use_utc(spark)
+    t = Tables(spark, base_dir)
+    records = csv_records(_report(t, t.movimento_processo, ordered=False))
+    write_snapshot(records, export_dir or fresh_work_dir(spark, "report"), run_time or _dt.datetime.now())
+    return records
+
+
 # -- incremental refresh ----------------------------------------------------
 
 BUCKETS = 64
@@ -93,7 +109,8 @@ class StoredReport:
         return data.where(cond).drop("bucket", "v")
 
     def write(self, rows: DataFrame, buckets: list[int] | None, max_id: int) -> None:
-        version = self.state()[0] + 1
+        # A new number for each attempt: one that was cut short leaves files that nothing refers to.
+        version = max(self.state()[0] + 1, time.time_ns() // 1000)
         (rows.withColumn("bucket", self.bucket_of()).repartition("bucket").write.mode("errorifexists")
          .partitionBy("bucket").parquet(f"{self.path}/data/v={version}"))
         touched = list(range(self.buckets)) if buckets is None else buckets

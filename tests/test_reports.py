@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from brasa.operators import routing
 from brasa.plans import case_jobs, report_jobs
 from brasa.sinks import report_csv
@@ -11,6 +13,16 @@ from brasa.sources.tables import SCHEMAS
 def test_snapshot_retention_defaults(spark, sf, tmp_path):
     out = report_jobs.snapshot_retention(spark, sf, export_dir=str(tmp_path / "exports"))
     assert [r.snapshot for r in out.collect()] == ["20251216_000003"]
+    assert [p.name for p in (tmp_path / "exports").glob("snapshot=*")] == ["snapshot=20251216_000003"]
+
+
+def test_retention_leaves_folders_of_other_runs(spark, tmp_path):
+    export = str(tmp_path)
+    records = spark.createDataFrame([(0, "a;b")], "position long, record string")
+    old = report_csv.write_snapshot(records, export, dt.datetime(2025, 1, 2))
+    assert report_csv.retain_snapshots(spark, export, dt.datetime(2025, 1, 3)) == [old]
+    assert report_csv.live_snapshots(spark, export).count() == 0
+    assert (tmp_path / f"snapshot={old}").exists()
 
 
 def test_run_crossing_midnight_keeps_its_snapshot(spark, sf, tmp_path):
@@ -33,8 +45,43 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     back = report_csv.read_snapshot(spark, export, name).collect()
     assert back[0]["Fato Gerador"] == ' a;b "c"\nd '
     assert back[0]["Data de Formação"] == "2025-01-02 03:04:05"
-    text = "".join(p.read_text() for p in (tmp_path / "exports").glob("snapshot=*/part-*.csv"))
-    assert text.startswith("processo_id;Número do Processo;")
+    assert len(back) == 1
+    files = sorted((tmp_path / "exports").glob("snapshot=*/part-*"))
+    header, record = b"".join(p.read_bytes() for p in files).decode().split("\n", 1)
+    assert header == ";".join(label for _, label in routing.REPORT_COLUMNS)
+    assert record == '000000000007;;;;;" a;b ""c""\nd ";2025-01-02 03:04:05' + ";" * 18 + "\n"
+
+
+def test_csv_export_numbers_its_records_in_order(spark, sf, tmp_path):
+    run = dt.datetime(2025, 1, 31, 9, 5)
+    out = report_jobs.report_csv_export(spark, sf, str(tmp_path), run).orderBy("position").collect()
+    assert [r.position for r in out] == list(range(case_jobs.case_routing_report(spark, sf).count() + 1))
+    rows = [(r.record.split(";", 1)[0], r.record) for r in out[1:]]
+    assert rows == sorted(rows)
+    files = sorted(tmp_path.glob("snapshot=20250131_090500/part-*"))
+    assert b"".join(p.read_bytes() for p in files).decode() == "".join(r.record + "\n" for r in out)
+
+
+def test_csv_times_show_six_digits_only_with_a_fraction(spark):
+    times = [dt.datetime(2025, 1, 31, 9, 5), dt.datetime(2025, 1, 31, 9, 5, 0, 500000), None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t timestamp_ntz")
+    out = rows.select("i", report_csv._field(rows["t"], "timestamp_ntz").alias("text")).orderBy("i").collect()
+    assert [r.text for r in out] == ["2025-01-31 09:05:00", "2025-01-31 09:05:00.500000", ""]
+
+
+def test_refresh_resumes_after_data_was_written_without_state(spark, sf, tmp_path, monkeypatch):
+    from brasa.sources.tables import Tables
+
+    tables, store = Tables(spark, sf), report_jobs.StoredReport(spark, str(tmp_path / "store"))
+    with monkeypatch.context() as m:
+        m.setattr(store, "state", lambda: (0, None))
+        report = case_jobs.case_routing_report(spark, sf)
+        # Stops once the data is stored, before anything refers to it.
+        m.setattr(spark, "createDataFrame", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.write(report, None, 1)
+    assert report_jobs.refresh_report(spark, tables, tables.movimento_processo, store)
+    assert store.read().count() == case_jobs.case_routing_report(spark, sf).count()
 
 
 def test_incremental_refresh_equals_full_report(spark, sf, tmp_path):
