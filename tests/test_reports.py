@@ -121,6 +121,17 @@ def test_pending_periods_defaults_and_january(spark, sf):
     assert {r.grao for r in jan} == {"anual"} and len(jan) == 22
 
 
+def test_period_manifest_counts_periods_before_the_day(spark, sf):
+    from brasa.plans.hotspot_jobs import period_manifest
+
+    def counts(day):
+        return {r.grao: r["count"] for r in period_manifest(spark, sf, day).groupBy("grao").count().collect()}
+
+    assert counts(dt.date(2025, 12, 16)) == {"anual": 22, "mensal": 11, "diario": 15}
+    assert counts(dt.date(2004, 1, 2)) == {"anual": 1, "diario": 1}
+    assert counts(dt.date(2003, 1, 1)) == {}
+
+
 def test_feed_file_latency(spark, sf):
     from brasa.plans import hotspot_jobs
 
