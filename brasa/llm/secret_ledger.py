@@ -17,12 +17,22 @@ class Rule(NamedTuple):
     least: int
 
 
+# A private key reaches to its END line. If another marker or none follows, it takes the headers and lines of base64
+# below BEGIN; breaks may be escaped or quoted. Loops are possessive, so long texts need no deep recursion.
+_BREAK = r"""(?:[\s>#*"',]|\\[nrt])"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?>[\s\S]*?-----)END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}++(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}++[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+    r"(?:(?:\r?\n|\\n)[\x20\t>#*]*+[A-Za-z0-9+/]++={0,2}+(?=\s*+\z|[\x20\t]*+[\r\n\\\"']))?+)?+)")
+
 # Runs that are too short never match the last three patterns, which finds the same as dropping them later.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    Rule("pem", _PRIVATE_KEY, 0, 0),
 )
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
