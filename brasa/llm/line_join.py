@@ -12,10 +12,19 @@ from brasa.session import ensure_checkpointing
 BROADCAST_ROWS = 2_000_000
 
 
-def lines_of(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(doc_id, line_no, line, key)`` for lines of ``min_chars`` characters or more; equal lines have equal keys."""
+def has_chars(line: Column, least: int) -> Column:
+    """Whether a line has ``least`` characters or more between its edge blanks."""
+    return F.length(F.trim(line)) >= least
+
+
+def lines_of(docs: DataFrame, min_chars: int = 1) -> DataFrame:
+    """``(doc_id, line_no, line, key)`` for lines of ``min_chars`` characters or more; equal lines have equal keys.
+
+    Lines of nothing but white space are left out.
+    """
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-            .where(F.length(F.trim("line")) >= min_chars).withColumn("key", F.xxhash64("line")))
+            .where(has_chars(F.col("line"), min_chars) & F.col("line").rlike(r"[^\s\p{Z}]"))
+            .withColumn("key", F.xxhash64("line")))
 
 
 def segment_signatures(line: Column, edits: int) -> Column:
@@ -86,19 +95,21 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
             .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
 
 
-def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 32) -> DataFrame:
+def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 32, shortest: int = 1) -> DataFrame:
     """``(doc_id, line_no, first_doc, first_line, duplicate)`` for each line of ``docs`` (doc_id, text).
 
     Lines belong together if a chain of lines leads from one to the other, each
     within ``edits`` edits of the last. ``first_doc`` and ``first_line`` name the
     first line of the class by ``doc_id`` and position; all others are
-    duplicates. Lines shorter than ``min_chars`` without edge blanks are left
-    out, as are null texts. Repeated rows of a document count as one. Equal
-    lines are told by 64-bit hashes.
+    duplicates. Lines shorter than ``min_chars`` without edge blanks belong
+    together only if they are equal: a few edits make another word of them.
+    Blank lines and null texts have no class, nor have lines under ``shortest``
+    characters. Repeated rows of a document count as one. Equal lines are told
+    by 64-bit hashes.
     """
     ensure_checkpointing(docs.sparkSession)
-    lines = lines_of(docs, min_chars)
-    classes = components(similar_lines(lines, edits)).toDF("key", "class")
+    lines = lines_of(docs, shortest)
+    classes = components(similar_lines(lines.where(has_chars(F.col("line"), min_chars)), edits)).toDF("key", "class")
     placed = (lines.select("doc_id", "line_no", "key").join(classes, "key", "left")
               .withColumn("class", F.coalesce("class", "key")))
     # Written first, so that the join below can split a class that holds a large share of the lines.
@@ -109,13 +120,13 @@ def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 32) -> DataFr
         (~here.eqNullSafe(F.col("first"))).alias("duplicate"))
 
 
-def without_duplicates(docs: DataFrame, edits: int = 2, min_chars: int = 32) -> DataFrame:
+def without_duplicates(docs: DataFrame, edits: int = 2, min_chars: int = 32, shortest: int = 1) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; a document left without text goes too.
 
-    Documents with nothing to remove stay as they are, empty and null ones included.
+    Lines under ``shortest`` characters stay, however often they repeat. Documents with nothing to remove stay as they are, empty and null ones included.
     """
-    gone = (line_classes(docs.select("doc_id", "text"), edits, min_chars).where("duplicate and doc_id is not null")
-            .groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")))
+    gone = (line_classes(docs.select("doc_id", "text"), edits, min_chars, shortest)
+            .where("duplicate and doc_id is not null").groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")))
     rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
     return (docs.join(gone, "doc_id", "left").withColumn("text", text)

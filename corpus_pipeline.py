@@ -16,8 +16,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all lines that are equal or nearly so."""
-    return line_join.without_duplicates(docs)
+    """Keep the first of all lines that are equal or nearly so.
+
+    Repeats under 32 characters stay: headings, list items, brackets and short
+    answers recur in unrelated texts, which would have gaps without them.
+    """
+    return line_join.without_duplicates(docs, shortest=32)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
