@@ -128,7 +128,7 @@ class Model(NamedTuple):
         return out
 
 
-def train(docs: DataFrame, bits: int = 20, calibration_rows: int = 2000) -> Model:
+def train(docs: DataFrame, bits: int = 20) -> Model:
     """Fit one model per value of ``lang`` on all texts of ``docs`` (text, lang).
 
     Counts are made over the whole table. Shorter n-grams count the distinct
@@ -138,7 +138,8 @@ def train(docs: DataFrame, bits: int = 20, calibration_rows: int = 2000) -> Mode
     alphabetic scripts. Rows with a null text or language are left out.
 
     The rejection limit of a language is the highest cross-entropy that its own
-    texts reach among ``calibration_rows`` training rows, plus a tenth.
+    texts reach in training, plus a tenth; texts taken for another language do
+    not count.
     """
     level, levels = count_n_grams(docs).checkpoint(), []
     for size in range(ORDER, 0, -1):
@@ -157,8 +158,8 @@ def train(docs: DataFrame, bits: int = 20, calibration_rows: int = 2000) -> Mode
     model = model._replace(known=model.fresh(seen))
     if not langs:
         return model
-    sample = docs.dropna(subset=["text", "lang"]).orderBy(F.xxhash64("text")).limit(calibration_rows)
-    reached = (identify(sample, model).where("lang = lang_pred").groupBy("lang").agg(F.max("cross_entropy")).collect())
+    own = identify(docs.select("text", "lang").dropna(), model).where("lang = lang_pred")
+    reached = own.groupBy("lang").agg(F.max("cross_entropy")).collect()
     return model._replace(limits={r[0]: 1.1 * r[1] for r in reached})
 
 
