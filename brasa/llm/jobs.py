@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasa.llm import (byte_bpe, language, line_join, packing, repetition, secret_ledger, shingle_join,
-                       token_orc, tokens, toxicity, vector_join)
+from brasa.llm import (byte_bpe, curriculum, importance, language, line_join, packing, repetition, secret_ledger,
+                       shingle_join, token_orc, tokens, toxicity, vector_join)
 from brasa.session import fresh_work_dir
 
 
@@ -102,3 +102,15 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The class of equal or nearly equal lines that each line of all documents belongs to."""
     return line_join.line_classes(documents(spark, folder))
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of all documents drawn to resemble the benchmark's texts, by rank."""
+    return importance.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a training mix of half as many words again takes."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return (curriculum.mix(docs).groupBy("doc_id", "size", "source_size", "target")
+            .agg(F.sum("words").alias("taken"), F.min("place").alias("first_place")))
