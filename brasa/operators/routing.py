@@ -217,11 +217,13 @@ def municipality_name(present: Column, municipio_id: Column) -> Column:
             .otherwise(F.coalesce(F.col("_preferred"), F.col("_general"))))
 
 
-def case_municipality(processo: DataFrame, municipio_ba: DataFrame, municipio: DataFrame) -> DataFrame:
-    """Each case's municipality name, with a sentinel when it has no id."""
+def case_municipality(processo: DataFrame, municipio_ba: DataFrame, municipio: DataFrame,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Each case's municipality name, with a sentinel when it has no id; ``keep`` names further columns."""
     preferred, general = _preferred_and_general(municipio_ba, municipio)
     named = processo.join(preferred, "municipio_id", "left").join(general, "municipio_id", "left")
-    return named.select("processo_id", municipality_name(F.lit(True), F.col("municipio_id")).alias("case_municipality"))
+    return named.select("processo_id", municipality_name(F.lit(True), F.col("municipio_id")).alias("case_municipality"),
+                        *keep)
 
 
 def case_routing_report(movements: DataFrame, processo: DataFrame, bridge: DataFrame, cliente: DataFrame,

@@ -6,10 +6,12 @@ Parquet dataset per table, named as the table) plus optional parameters.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brasa.operators import backlog, clients, report_changes
 from brasa.operators import movements as M
 from brasa.operators import routing as R
 from brasa.operators import sequences as S
@@ -153,3 +155,27 @@ def arrivals_lenient_collation(spark: SparkSession, base_dir: str,
                                watched: Sequence[str] = WATCHED_AREAS) -> DataFrame:
     """First arrivals comparing ids and codes without case or trailing spaces."""
     return R.arrivals_lenient_collation(_tables(spark, base_dir).movimento_processo, watched)
+
+
+def area_backlog_month_end(spark: SparkSession, base_dir: str, first: _dt.date = _dt.date(2016, 1, 1),
+                           last: _dt.date = _dt.date(2025, 12, 1)) -> DataFrame:
+    """Cases each area held at the end of every month."""
+    return backlog.month_end_backlog(_tables(spark, base_dir).movimento_processo, first, last)
+
+
+def client_case_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each client's cases in order of opening."""
+    t = _tables(spark, base_dir)
+    return clients.client_case_history(t.processo_cliente, t.processo)
+
+
+def case_report_changes(spark: SparkSession, base_dir: str, since: _dt.datetime = _dt.datetime(2025, 1, 1),
+                        watched: Sequence[str] = WATCHED_AREAS, excluded: Sequence[str] = EXCLUDED_SENDERS) -> DataFrame:
+    """Rows of the routing report that appeared or vanished since a point in time."""
+    t = _tables(spark, base_dir)
+
+    def report(log: DataFrame) -> DataFrame:
+        return R.case_routing_report(log, t.processo, t.processo_cliente, t.cliente, t.cep, t.municipio,
+                                     t.municipio_ba, t.area, t.usuario, t.codigo_processo, watched, excluded, ordered=False)
+
+    return report_changes.report_changes(t.movimento_processo, since, report)

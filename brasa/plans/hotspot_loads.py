@@ -3,115 +3,102 @@
 Every load, from a full rebuild to one day's file, is the same job: take the
 chosen files in load order, parse and clean their lines, keep the first row
 per rounded key in (file order, line) order, drop keys the table already
-holds, and append the rest. Because stored rows never change, applying files
+holds, and store the rest. Because stored rows never change, applying files
 one after another equals applying them together with a global file order, so
 each job covers all its files in one pass: one aggregation on the key and one
 anti join against the stored keys of the touched months.
 
-Ids are ``(load sequence << 40) | line``: unique, growing from one load to the
-next, and computed per row with no global sort.
+The chosen files are a small table (arquivo, _rank) with one row per file,
+joined to the lines; nothing about them is held on the driver. Ids are ``(load
+sequence << 40) | line``: unique, growing from one load to the next, and
+computed per row with no global sort.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brasa.functions.periods import period_end, publication_name
 from brasa.operators.hotspots import KEY, STORED_COLUMNS, clean_rows, first_per_key, flag_rows, quarantine_rows
 from brasa.params import AS_OF, STATE, TIME_FORMAT
-from brasa.session import materialize_small, use_utc
-from brasa.sinks.hotspot_table import LEDGER_SCHEMA, LINE_BITS, HotspotTable
+from brasa.session import fresh_work_dir, use_utc
+from brasa.sinks.hotspot_table import LINE_BITS, HotspotTable, Load
 from brasa.sources.feed import accepted_files, file_load_status, parse_lines
 
-GRAIN_PREFIX = {"anual": "focos_br_todos-sats_", "mensal": "focos_mensal_br_", "diario": "focos_diario_br_"}
-GRAIN_SUFFIX = {"anual": ".zip", "mensal": ".csv", "diario": ".csv"}
+# -- which files, in which order --------------------------------------------
 
+def published(arquivos: DataFrame) -> DataFrame:
+    """Files named exactly as their period's publication, which leaves out re-issues."""
+    return arquivos.where(F.col("arquivo") == publication_name(F.col("grao"), F.col("periodo")))
 
-def expected_name(grain: str, period: str) -> str:
-    """Published file name of a period."""
-    return f"{GRAIN_PREFIX[grain]}{period}{GRAIN_SUFFIX[grain]}"
 
+def _recent(arquivos: DataFrame) -> DataFrame:
+    return arquivos.where(F.col("grao").isin("mensal", "diario"))
 
-def period_end(grain: str, period: str) -> _dt.date:
-    """First day after the period."""
-    if grain == "anual":
-        return _dt.date(int(period) + 1, 1, 1)
-    if grain == "mensal":
-        y, m = int(period[:4]), int(period[4:6])
-        return _dt.date(y + m // 12, m % 12 + 1, 1)
-    return _dt.date(int(period[:4]), int(period[4:6]), int(period[6:8])) + _dt.timedelta(days=1)
 
+def in_order(arquivos: DataFrame, *order: Column) -> DataFrame:
+    """``(arquivo, _rank)``: the files numbered from 1."""
+    # One short row per landed file, a few a day.
+    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return arquivos.select("arquivo", rank.alias("_rank"))
 
-def _manifest(arquivos: DataFrame) -> list:
-    """The landed-file manifest (one small row per file)."""
-    return arquivos.select("arquivo", "grao", "periodo", "recebido_em").collect()
 
-
-def annual_files(arquivos: DataFrame, as_of: _dt.date = AS_OF) -> list[str]:
+def annual_files(arquivos: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
     """Yearly archives of years before as_of's year, by period."""
-    rows = [r for r in _manifest(arquivos) if r.grao == "anual" and int(r.periodo) < as_of.year]
-    return [r.arquivo for r in sorted(rows, key=lambda r: (r.periodo, r.arquivo))]
+    due = arquivos.where((F.col("grao") == "anual") & (F.col("periodo").cast("int") < as_of.year))
+    return in_order(due, F.col("periodo"), F.col("arquivo"))
 
 
-def exact_period_files(arquivos: DataFrame, grain: str, periods: list[str] | None = None) -> list[str]:
-    """Files named exactly as their period's publication (no re-issues), by period."""
-    rows = [r for r in _manifest(arquivos)
-            if r.grao == grain and r.arquivo == expected_name(grain, r.periodo)
-            and (periods is None or r.periodo in periods)]
-    return [r.arquivo for r in sorted(rows, key=lambda r: r.periodo)]
+def exact_period_files(arquivos: DataFrame, grain: str, periods: list[str] | None = None) -> DataFrame:
+    """Files of a grain (no re-issues), by period."""
+    files = published(arquivos).where(F.col("grao") == grain)
+    return in_order(files if periods is None else files.where(F.col("periodo").isin(periods)), F.col("periodo"))
 
 
-def stream_files(arquivos: DataFrame) -> list[str]:
+def stream_files(arquivos: DataFrame) -> DataFrame:
     """Monthly and daily files, re-issues included, in arrival order."""
-    rows = [r for r in _manifest(arquivos) if r.grao in ("mensal", "diario")]
-    return [r.arquivo for r in sorted(rows, key=lambda r: (r.recebido_em, r.arquivo))]
+    return in_order(_recent(arquivos), F.col("recebido_em"), F.col("arquivo"))
 
 
-def due_files(arquivos: DataFrame, as_of: _dt.date = AS_OF) -> list[str]:
-    """Monthly and daily publications whose period ended and that landed before as_of."""
-    cutoff = _dt.datetime.combine(as_of, _dt.time())
-    rows = [r for r in _manifest(arquivos)
-            if r.grao in ("mensal", "diario") and r.arquivo == expected_name(r.grao, r.periodo)
-            and period_end(r.grao, r.periodo) <= as_of and r.recebido_em is not None and r.recebido_em < cutoff]
-    return [r.arquivo for r in sorted(rows, key=lambda r: (r.recebido_em, r.arquivo))]
+def due_files(arquivos: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Monthly and daily publications whose period ended and that landed before as_of, in arrival order."""
+    day = F.lit(as_of)
+    due = (period_end(F.col("grao"), F.col("periodo")) <= day) & (F.col("recebido_em") < day.cast("timestamp_ntz"))
+    return stream_files(published(arquivos).where(due))
 
 
-def replay_files(arquivos: DataFrame, as_of: _dt.date = AS_OF) -> list[str]:
+def replay_files(arquivos: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
     """Annual, then monthly, then daily publications, each by period, ended by as_of."""
-    rows = _manifest(arquivos)
-    out: list[str] = []
-    for grain in ("anual", "mensal", "diario"):
-        picked = [r for r in rows if r.grao == grain and r.arquivo == expected_name(grain, r.periodo)
-                  and period_end(grain, r.periodo) <= as_of]
-        out += [r.arquivo for r in sorted(picked, key=lambda r: r.periodo)]
-    return out
+    ended = period_end(F.col("grao"), F.col("periodo")) <= F.lit(as_of)
+    grain = F.array_position(F.array(*map(F.lit, ("anual", "mensal", "diario"))), F.col("grao"))
+    return in_order(published(arquivos).where(ended), grain, F.col("periodo"))
+
+
+def one_after_another(first: DataFrame, then: DataFrame) -> DataFrame:
+    """The files of ``first``, followed by those of ``then``."""
+    last = first.agg(F.coalesce(F.max("_rank"), F.lit(0)).alias("_last"))
+    return first.unionByName(then.join(F.broadcast(last)).select("arquivo", (F.col("_rank") + F.col("_last")).alias("_rank")))
+
 
+# -- reading files ------------------------------------------------------------
 
 @dataclass
 class Batch:
-    """Parsed and flagged lines of an ordered list of files."""
+    """Parsed and flagged lines of an ordered set of files."""
 
-    files: list[str]
-    status: DataFrame  # one row per file
-    flagged: DataFrame  # every data line of accepted files, typed and flagged, with _rank
-    cached: list[DataFrame] = field(default_factory=list)
-    _months: list[tuple[int, int]] | None = None
+    status: DataFrame  # one row per file, with its rank
+    flagged: DataFrame  # typed data lines of accepted files; well-formed ones of other states are left out
 
     def months(self) -> list[tuple[int, int]]:
         """(year, month) of the clean rows: the table partitions this load touches."""
-        if self._months is None:
-            rows = self.clean().select(F.year("data").alias("y"), F.month("data").alias("m")).distinct().collect()
-            self._months = [(r.y, r.m) for r in rows]  # bounded by the calendar span of the files
-        return self._months
-
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
+        rows = self.clean().select(F.year("data").alias("y"), F.month("data").alias("m")).distinct().collect()
+        return [(r.y, r.m) for r in rows]  # bounded by the calendar span of the files
 
     def clean(self) -> DataFrame:
         return clean_rows(self.flagged)
@@ -125,118 +112,131 @@ class Batch:
         return first_per_key(self.clean(), [F.col("_rank"), F.col("linha")], keep)
 
 
-def read_batch(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, files: list[str],
+def lines_of(linhas: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines from the first to the last name in ``files``, so that a scan sorted or split by file skips the others."""
+    names = files.agg(F.min("arquivo"), F.max("arquivo")).first()
+    return linhas.where(F.col("arquivo").between(*names)) if names[0] is not None else linhas.limit(0)
+
+
+def read_batch(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, files: DataFrame,
                state: str = STATE, time_format: str = TIME_FORMAT) -> Batch:
-    """Status, parsed lines and flags of ``files`` (given in load order)."""
+    """Status, parsed lines and flags of ``files`` (arquivo, _rank)."""
     use_utc(spark)
-    names = list(dict.fromkeys(files))
-    ranks = spark.createDataFrame([(a, i + 1) for i, a in enumerate(names)], "arquivo string, _rank long")
-    # The name list is pushed into the scans, so only these files' lines are read.
-    lines = linhas.where(F.col("arquivo").isin(names))
-    landed = arquivos.where(F.col("arquivo").isin(names))
-    # Per-file statuses (one row per file) are computed in one pass over the
-    # lines and kept on the driver; the flagged lines are cached for the load.
-    status = materialize_small(file_load_status(landed, lines))
-    accepted = materialize_small(accepted_files(landed, lines, status).join(ranks, "arquivo"))
-    parsed = parse_lines(lines, accepted)
-    flagged = flag_rows(parsed, state, time_format).persist(StorageLevel.MEMORY_AND_DISK)
-    return Batch(names, status, flagged, [flagged])
+    # The statuses need a pass over all lines; they are written, so that the second pass does not repeat it.
+    path = fresh_work_dir(spark, "files")
+    lines = lines_of(linhas, files)
+    file_load_status(arquivos.join(F.broadcast(files), "arquivo"), lines).join(files, "arquivo").write.parquet(path)
+    status = spark.read.parquet(path)
+    parsed = parse_lines(lines, accepted_files(arquivos, lines, status).join(status.select("arquivo", "_rank"), "arquivo"))
+    flagged = flag_rows(parsed, state, time_format)
+    return Batch(status, flagged.where(F.col("_in_state") | ~F.col("_fields_ok")))
+
 
+# -- storing ------------------------------------------------------------------
 
 def new_rows(batch: Batch, table: HotspotTable | None, seq_base: int) -> DataFrame:
     """First rows whose key the table lacks, with ids and their source file."""
     firsts = batch.first_rows()
-    if table is not None and table.exists():
+    if table is not None:
         firsts = firsts.join(table.keys_in_months(batch.months()), KEY, "left_anti")
-    seq = F.lit(seq_base) + F.col("_rank")
-    ident = F.shiftleft(seq, LINE_BITS).bitwiseOR(F.col("linha"))
+    ident = F.shiftleft(F.lit(seq_base) + F.col("_rank"), LINE_BITS).bitwiseOR(F.col("linha"))
     return firsts.withColumn("id", ident).withColumn("source_file", F.col("arquivo"))
 
 
-def file_counts(batch: Batch, inserted: DataFrame, state: str = STATE) -> DataFrame:
-    """Per accepted file: read, filtered, invalid, quarantined, duplicate, inserted."""
-    f = batch.flagged
-    per_file = f.groupBy("arquivo").agg(
-        F.count_if(F.col("_fields_ok") & ~F.col("_in_state")).alias("filtered"),
-        F.count_if(~F.col("_fields_ok") | (F.col("_in_state") & ~F.col("_valid"))).alias("invalid"),
-        F.count_if(F.col("_fields_ok") & F.col("_valid") & F.col("reason").isNotNull()).alias("quarantined"),
-        F.count_if(F.col("_fields_ok") & F.col("_valid") & F.col("reason").isNull()).alias("clean"),
-        F.count_if(F.col("_fields_ok") & F.col("_in_state")).alias("state_rows"),
-    )
-    accepted = batch.status.where(F.col("status") == "accepted").select("arquivo", F.col("data_lines").alias("rows_read"))
-    out = (accepted.join(per_file, "arquivo", "left").join(inserted, "arquivo", "left")
-           .fillna(0, ["filtered", "invalid", "quarantined", "clean", "state_rows", "inserted"]))
-    return out.select(
-        "arquivo", F.col("rows_read").cast("bigint"), F.col("filtered").cast("bigint"),
-        F.col("invalid").cast("bigint"), F.col("quarantined").cast("bigint"),
-        (F.col("clean") - F.col("inserted")).cast("bigint").alias("duplicate"),
-        F.col("inserted").cast("bigint"), (F.col("state_rows") == 0).alias("no_state_rows"))
+def file_records(batch: Batch, inserted: DataFrame, seq_base: int) -> DataFrame:
+    """Per file: its load number, status, and what became of its data lines.
 
-
-@dataclass
-class LoadResult:
-    table: HotspotTable
-    load_id: str
-    seq_base: int
-    files: list[str]
-
-
-def load_files(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, table_path: str, files: list[str],
-               state: str = STATE, time_format: str = TIME_FORMAT, rebuild: bool = False) -> LoadResult:
-    """Insert the first row of every new key from ``files`` (in order) and record the load.
-
-    Files already in the table's ledger are skipped, which makes a rerun, or a
-    run resumed after a crash, insert nothing twice. With ``rebuild`` the rows
-    form a new version that replaces the table only once fully written.
+    They are filtered (of another state), invalid, quarantined, duplicate or
+    inserted; ``inserted`` holds the stored rows.
+    """
+    state_row = F.col("_fields_ok") & F.col("_in_state")
+    seen = batch.flagged.groupBy("arquivo").agg(
+        F.count(F.lit(1)).alias("seen"), F.count_if(state_row).alias("state_rows"),
+        F.count_if(~F.col("_fields_ok") | ~F.col("_valid")).alias("invalid"),
+        F.count_if(F.col("_valid") & F.col("reason").isNotNull()).alias("quarantined"))
+    stored = inserted.groupBy(F.col("source_file").alias("arquivo")).agg(F.count(F.lit(1)).alias("inserted"))
+    accepted = F.col("status") == "accepted"
+    joined = batch.status.join(seen, "arquivo", "left").join(stored, "arquivo", "left").fillna(0)
+    return joined.select(
+        "arquivo", (F.lit(seq_base) + F.col("_rank")).alias("seq"), "status", F.col("data_lines").alias("rows_read"),
+        F.when(accepted, F.col("data_lines") - F.col("seen")).otherwise(0).alias("filtered"), "invalid", "quarantined",
+        (F.col("seen") - F.col("invalid") - F.col("quarantined") - F.col("inserted")).alias("duplicate"), "inserted",
+        F.when(accepted, F.col("state_rows") == 0).alias("no_state_rows"))
+
+
+def store(batch: Batch, table: HotspotTable, rebuild: bool = False, also: Callable[[Load], None] | None = None) -> None:
+    """One load: insert the first row of every new key of ``batch``, and record its files.
+
+    Rows, records and what ``also`` writes appear together when the load
+    finishes; after a failure the table is as before.
+    """
+    load, seq_base = table.start_load(rebuild)
+    load.write_rows(new_rows(batch, None if rebuild else table, seq_base))
+    load.write("_files", file_records(batch, load.rows(), seq_base))
+    load.write("_quarantine", batch.quarantined().select("arquivo", "linha", "reason"))
+    if also is not None:
+        also(load)
+    load.finish(seq_base + (batch.status.agg(F.max("_rank")).first()[0] or 0))
+
+
+def load_files(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, table_path: str, files: DataFrame,
+               state: str = STATE, time_format: str = TIME_FORMAT, rebuild: bool = False, one_by_one: bool = False,
+               also: Callable[[Load], None] | None = None) -> int:
+    """Load ``files`` (arquivo, _rank) into the table, in order; returns how many were loaded.
+
+    Files the table has already loaded are skipped, so a rerun inserts nothing
+    twice. With ``rebuild`` they replace the table, even if they hold no row.
+
+    All files form one load, or with ``one_by_one`` each its own: readers then
+    see the table after every file, and when one fails, those before it stay.
+    The rows are the same.
     """
     table = HotspotTable(spark, table_path)
     if not rebuild:
-        done = {r.arquivo for r in table.ledger().select("arquivo").distinct().collect()}
-        files = [a for a in files if a not in done]
-    load_id = uuid.uuid4().hex
-    seq_base = 0 if rebuild else table.max_load_seq()
-    if not files:
-        return LoadResult(table, load_id, seq_base, [])
+        files = files.join(table.files().select("arquivo"), "arquivo", "left_anti")
+    count = files.count()
+    if not count and not rebuild and table.exists():
+        return 0
     batch = read_batch(spark, arquivos, linhas, files, state, time_format)
-    # Cached: the write samples the rows for its range partitioning, then writes them.
-    rows = new_rows(batch, None if rebuild else table, seq_base).persist(StorageLevel.MEMORY_AND_DISK)
-    batch.cached.append(rows)
-    if rebuild:
-        table.replace(rows)
-        # A new version holds exactly these rows.
-        per_file = {r.source_file: r.n for r in rows.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("n")).collect()}  # one row per file
-        inserted = spark.createDataFrame([(a, per_file.get(a, 0)) for a in batch.files],
-                                         "arquivo string, inserted long")
-    else:
-        table.append(rows)
-        inserted = inserted_by_file(table, batch)
-    counts = {r.arquivo: r for r in file_counts(batch, inserted, state).collect()}  # one row per file
-    seqs = {a: seq_base + i + 1 for i, a in enumerate(batch.files)}
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    records = []
-    for st in batch.status.collect():
-        c = counts.get(st.arquivo)
-        values = ([c.rows_read, c.filtered, c.invalid, c.quarantined, c.duplicate, c.no_state_rows,
-                   c.duplicate + c.inserted, c.inserted] if c is not None
-                  else [st.data_lines, 0, 0, 0, 0, None, 0, 0])
-        records.append((st.arquivo, seqs[st.arquivo], st.status, *values, load_id, now, None))
-    table.record_files(spark.createDataFrame(records, LEDGER_SCHEMA))
-    table.record_quarantine(batch.quarantined().select("arquivo", "linha", "reason").withColumn("load_id", F.lit(load_id)))
-    batch.release()
-    return LoadResult(table, load_id, seq_base, batch.files)
-
-
-def inserted_by_file(table: HotspotTable, batch: Batch) -> DataFrame:
-    """Stored rows per source file of the batch, read from the touched months only.
-
-    Counting what the table holds (rather than what one attempt wrote) keeps
-    the counts right when a load is resumed after a crash.
+    # Used by the months, the range partitioning's sample, the write and the counts.
+    batch.flagged = batch.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if one_by_one:
+            # One short name per new file; each starts a job.
+            for row in batch.status.orderBy("_rank").select("arquivo").collect():
+                own = F.col("arquivo") == row.arquivo
+                one = F.lit(1).cast("long")
+                store(Batch(batch.status.where(own).withColumn("_rank", one),
+                            batch.flagged.where(own).withColumn("_rank", one)), table, also=also)
+        else:
+            store(batch, table, rebuild, also)
+    finally:
+        batch.flagged.unpersist()
+    return count
+
+
+def apply_corrections(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, table_path: str,
+                      state: str = STATE, time_format: str = TIME_FORMAT) -> None:
+    """Bring stored rows in line with the last file that holds their key, among all files loaded so far.
+
+    The original of a re-issued day is withdrawn: its rows count no longer, and
+    keys that no other file holds leave the table. Remaining rows keep their
+    ids, and no key is new. The corrected rows replace the table at once; a
+    rerun gives the same ones.
     """
-    stored = (table.rows_in_months(batch.months()).where(F.col("source_file").isin(batch.files))
-              .groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect())  # one row per file
-    counts = {r.source_file: r.n for r in stored}
-    return table.spark.createDataFrame([(a, counts.get(a, 0)) for a in batch.files], "arquivo string, inserted long")
+    table = HotspotTable(spark, table_path)
+    loaded = table.files().where("status = 'accepted'").select("arquivo")
+    landed = arquivos.join(loaded, "arquivo", "left_semi")
+    batch = read_batch(spark, landed, linhas, in_order(landed, F.col("recebido_em"), F.col("arquivo")), state, time_format)
+    reissued = F.regexp_extract("arquivo", r"^(focos_diario_br_\d{8})_v2\.csv$", 1)
+    withdrawn = batch.status.select(F.concat(reissued, F.lit(".csv")).alias("arquivo"))  # one row per file
+    rows = batch.clean().join(F.broadcast(withdrawn), "arquivo", "left_anti")
+    details = [F.col(c) for c in STORED_COLUMNS if c not in KEY]
+    newest = rows.groupBy(*KEY).agg(F.max(F.struct("_rank", (-F.col("linha")).alias("line"), "arquivo", *details)).alias("m"))
+    load, seq = table.start_load(correction=True)
+    load.write_rows(table.read().select("id", *KEY).join(newest, KEY)
+                    .select("id", *KEY, "m.*").withColumnRenamed("arquivo", "source_file"))
+    load.finish(seq)
 
 
 def annual_rebuild(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, table_path: str,
@@ -246,12 +246,11 @@ def annual_rebuild(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame,
     return HotspotTable(spark, table_path).read()
 
 
-def replayed_table(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, files: list[str],
+def replayed_table(spark: SparkSession, arquivos: DataFrame, linhas: DataFrame, files: DataFrame,
                    state: str = STATE, time_format: str = TIME_FORMAT) -> DataFrame:
     """The table that loading ``files`` in order into an empty table produces, without writing it.
 
-    Equal, row for row, to applying the loads one by one; analyses that need
-    the stored table of a known file sequence can read this instead.
+    Equal, row for row, to applying the loads one by one.
     """
     batch = read_batch(spark, arquivos, linhas, files, state, time_format)
     return new_rows(batch, None, 0).select("id", *STORED_COLUMNS, "source_file")

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from brasa.operators.routing import case_routing_report
 from brasa.params import EXCLUDED_SENDERS, WATCHED_AREAS
-from brasa.session import fresh_work_dir, use_utc
+from brasa.session import fresh_work_dir, read_if_written, use_utc
 from brasa.sinks.report_csv import csv_records, export_snapshot, live_snapshots, retain_snapshots, write_snapshot
 from brasa.sources.tables import Tables
 
@@ -84,10 +84,7 @@ class StoredReport:
         self.buckets = buckets
 
     def _read(self, sub: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{sub}")
-        except Exception:  # not written yet
-            return self.spark.createDataFrame([], schema)
+        return read_if_written(self.spark, f"{self.path}/{sub}", schema)
 
     def state(self) -> tuple[int, int | None]:
         row = self._read("_state", STATE_SCHEMA).orderBy(F.col("version").desc()).first()

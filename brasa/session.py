@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Lookups at or below this many rows are broadcast (tens of MB at most); larger
 # ones are joined by shuffle. The fixed lookups hold a few thousand rows.
@@ -97,21 +99,18 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-# Per-file tables (one row per landed feed file) are brought to the driver at
-# most this size; the number of landed files grows by a few per day.
-SMALL_TABLE_LIMIT = 200_000
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing was ever written there.
 
-
-def materialize_small(df: DataFrame, max_rows: int = SMALL_TABLE_LIMIT) -> DataFrame:
-    """Compute a small table once and keep it as a local relation.
-
-    Later joins broadcast it without recomputing it. Fails rather than
-    bringing more than ``max_rows`` rows to the driver.
+    Any other failure to read is raised: a table that cannot be reached for a
+    moment must not pass for an empty one.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows, got more")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def spread(df: DataFrame) -> DataFrame:

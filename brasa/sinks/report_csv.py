@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from brasa.operators.routing import REPORT_COLUMNS
-from brasa.session import ensure_checkpointing
+from brasa.session import ensure_checkpointing, read_if_written
 
 SNAPSHOT_LOG = StructType([
     StructField("snapshot", StringType()), StructField("event", StringType()),
@@ -86,10 +86,8 @@ def export_snapshot(report: DataFrame, export_dir: str, run_time: _dt.datetime)
 
 
 def snapshot_log(spark: SparkSession, export_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(SNAPSHOT_LOG).parquet(f"{export_dir}/_snapshots")
-    except Exception:  # nothing exported yet
-        return spark.createDataFrame([], SNAPSHOT_LOG)
+    """What was created and expired so far."""
+    return read_if_written(spark, f"{export_dir}/_snapshots", SNAPSHOT_LOG)
 
 
 def live_snapshots(spark: SparkSession, export_dir: str) -> DataFrame:

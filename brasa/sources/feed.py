@@ -107,11 +107,12 @@ def accepted_files(arquivos: DataFrame, linhas: DataFrame, status: DataFrame | N
 def parse_lines(linhas: DataFrame, files: DataFrame) -> DataFrame:
     """Parse data lines of the given files; ``files`` comes from :func:`accepted_files`.
 
+    ``files`` is joined as it comes: mark it for a broadcast, or write it first,
+    so that Spark knows that it is small.
     Returns every data line with ``_fields_ok`` telling whether its field count
     matches the header, plus the named text fields.
     """
-    info = broadcast_checked(files)
-    joined = spread(linhas).join(info, "arquivo").where(F.col("linha") != F.col("header_linha"))
+    joined = spread(linhas).join(files, "arquivo").where(F.col("linha") != F.col("header_linha"))
     fields = split_csv_line(decode_line(F.col("conteudo"), F.col("encoding")))
     with_fields = joined.withColumn("_fields", fields)
     ok = F.size("_fields") == F.col("_width")
@@ -122,7 +123,12 @@ def parse_lines(linhas: DataFrame, files: DataFrame) -> DataFrame:
                               ok.alias("_fields_ok"), *named)
 
 
+def parse_accepted(arquivos: DataFrame, linhas: DataFrame) -> DataFrame:
+    """Parsed data lines of all accepted files."""
+    return parse_lines(linhas, broadcast_checked(accepted_files(arquivos, linhas)))
+
+
 def feed_rows_parse(arquivos: DataFrame, linhas: DataFrame) -> DataFrame:
     """Named text fields of every well-formed data line of the accepted files."""
-    parsed = parse_lines(linhas, accepted_files(arquivos, linhas))
+    parsed = parse_accepted(arquivos, linhas)
     return parsed.where(F.col("_fields_ok")).select("arquivo", "linha", *PARSED_FIELDS)

@@ -54,6 +54,9 @@ SCHEMAS: dict[str, StructType] = {
     "cep": _schema(("cep_id", StringType()), ("municipio_id", IntegerType()), ("uf_id", StringType())),
 }
 
+# Feed files of a later delivery have the same form.
+SCHEMAS |= {f"entrega_{name}": SCHEMAS[f"focos_{name}"] for name in ("arquivos", "linhas")}
+
 # Parquet written by other tools may tag zone-less times as instants; such
 # columns are read as stored and converted, which in a UTC session keeps the
 # wall-clock value.

@@ -51,6 +51,10 @@ def _key_rows(df):
     return sorted(tuple(r) for r in df.select("lat", "lon", "data", "satelite", "bioma").collect())
 
 
+def _names(files):
+    return [r.arquivo for r in files.orderBy("_rank").collect()]
+
+
 def _keyed(df):
     return {(r.lat, r.lon, r.data): r for r in df.collect()}
 
@@ -60,7 +64,7 @@ def test_rebuild_then_increments(spark, feed_dir, tmp_path):
     path = str(tmp_path / "table")
     L.annual_rebuild(spark, arquivos, linhas, path)
     days = L.exact_period_files(arquivos, "diario")
-    assert days == ["focos_diario_br_20251101.csv", "focos_diario_br_20251102.csv"]  # no re-issue
+    assert _names(days) == ["focos_diario_br_20251101.csv", "focos_diario_br_20251102.csv"]  # no re-issue
     L.load_files(spark, arquivos, linhas, path, days)
     table = HotspotTable(spark, path)
     after_days = _keyed(table.read())
@@ -69,51 +73,117 @@ def test_rebuild_then_increments(spark, feed_dir, tmp_path):
     late = [r for k, r in after_days.items() if k[2] == D(2024, 12, 31, 23)][0]
     assert late.satelite == "SAT-1"
     # Monthly file: the daily row of the shared key stays, with its biome.
-    L.load_files(spark, arquivos, linhas, path, ["focos_mensal_br_202511.csv"])
+    month = L.exact_period_files(arquivos, "mensal")
+    L.load_files(spark, arquivos, linhas, path, month)
     final = _keyed(table.read())
     assert len(final) == 6
     shared = [r for k, r in final.items() if k[2] == D(2025, 11, 1, 8)][0]
     assert shared.bioma == "Cerrado"
     # Loading the same files again inserts nothing and skips them.
-    again = L.load_files(spark, arquivos, linhas, path, days + ["focos_mensal_br_202511.csv"])
-    assert again.files == [] and table.read().count() == 6
+    assert L.load_files(spark, arquivos, linhas, path, L.one_after_another(days, month)) == 0
+    assert table.read().count() == 6
     ids = [r.id for r in table.read().collect()]
     assert len(set(ids)) == len(ids)
     by_file = {r.source_file: r.id >> LINE_BITS for r in table.read(with_extras=True).collect()}
     assert by_file["focos_mensal_br_202511.csv"] > by_file["focos_diario_br_20251102.csv"] > \
         by_file["focos_br_todos-sats_2024.zip"]
-    led = {r.arquivo: r for r in table.ledger().collect()}
+    led = {r.arquivo: r for r in table.files().collect()}
     assert led["focos_diario_br_20251101.csv"].inserted == 2
     assert led["focos_diario_br_20251101.csv"].duplicate == 1
 
 
-def test_failed_rebuild_keeps_previous_version(spark, feed_dir, tmp_path):
-    arquivos, linhas = _frames(spark, feed_dir)
-    path = str(tmp_path / "table")
-    before = L.annual_rebuild(spark, arquivos, linhas, path).count()
-    table = HotspotTable(spark, path)
-    broken = table.read().withColumn("satelite", F.raise_error(F.lit("interrupted")))
-    with pytest.raises(Exception):
-        table.replace(broken)
-    assert table.read().count() == before
+def _broken(load):
+    raise RuntimeError("interrupted")
 
 
-def test_resume_after_crash_between_append_and_ledger(spark, feed_dir, tmp_path):
+@pytest.mark.parametrize("rebuild", [True, False])
+def test_failed_load_leaves_the_table_as_it_was(spark, feed_dir, tmp_path, rebuild):
     arquivos, linhas = _frames(spark, feed_dir)
     path = str(tmp_path / "table")
-    L.annual_rebuild(spark, arquivos, linhas, path)
+    before = sorted(map(tuple, L.annual_rebuild(spark, arquivos, linhas, path).collect()))
     table = HotspotTable(spark, path)
     files = L.due_files(arquivos, dt.date(2025, 12, 16))
-    # The rows of a load land, then the job dies before recording the files.
-    batch = L.read_batch(spark, arquivos, linhas, files)
-    table.append(L.new_rows(batch, table, table.max_load_seq()))
+    with pytest.raises(RuntimeError):  # all rows are written, but the load does not finish
+        L.load_files(spark, arquivos, linhas, path, files, rebuild=rebuild, also=_broken)
+    assert sorted(map(tuple, table.read().collect())) == before
+    assert _names(table.files().withColumnRenamed("seq", "_rank")) == ["focos_br_todos-sats_2024.zip"]
+    # The next run loads the same files as if nothing had happened.
     L.load_files(spark, arquivos, linhas, path, files)
     clean_path = str(tmp_path / "clean")
     L.annual_rebuild(spark, arquivos, linhas, clean_path)
     L.load_files(spark, arquivos, linhas, clean_path, files)
     assert _rows_without_id(table.read()) == _rows_without_id(HotspotTable(spark, clean_path).read())
-    led = {r.arquivo: r.inserted for r in table.ledger().collect()}
-    assert led["focos_mensal_br_202511.csv"] == 1
+    assert {r.arquivo: r.inserted for r in table.files().collect()}["focos_mensal_br_202511.csv"] == 1
+
+
+def test_one_load_per_file(spark, feed_dir, tmp_path, monkeypatch):
+    arquivos, linhas = _frames(spark, feed_dir)
+    path, files = str(tmp_path / "table"), L.stream_files(arquivos)
+    start = {r.id: r for r in L.annual_rebuild(spark, arquivos, linhas, path).collect()}
+    table, whole = HotspotTable(spark, path), L.file_records
+
+    def third_fails(batch, inserted, seq_base):
+        if batch.status.first().arquivo.startswith("focos_mensal"):
+            raise RuntimeError("interrupted")
+        return whole(batch, inserted, seq_base)
+
+    monkeypatch.setattr(L, "file_records", third_fails)
+    with pytest.raises(RuntimeError):
+        L.load_files(spark, arquivos, linhas, path, files, one_by_one=True)
+    sources = {r.source_file for r in table.read(with_extras=True).collect()}
+    assert sources == {"focos_br_todos-sats_2024.zip", "focos_diario_br_20251101.csv", "focos_diario_br_20251102.csv"}
+    monkeypatch.setattr(L, "file_records", whole)
+    for _ in range(2):  # goes on with the failed file; once more adds nothing
+        L.load_files(spark, arquivos, linhas, path, files, one_by_one=True)
+        rows = table.read().collect()
+        assert _key_rows(table.read()) == _key_rows(L.replayed_table(
+            spark, arquivos, linhas, L.one_after_another(L.annual_files(arquivos), files)))
+        assert len({r.id for r in rows}) == len(rows) and start.items() <= {r.id: r for r in rows}.items()
+
+
+def test_tables_without_rows(spark, feed_dir, tmp_path):
+    arquivos, linhas = _frames(spark, feed_dir)
+    # No detection in the state, no archive due, no file at all.
+    assert L.annual_rebuild(spark, arquivos, linhas, str(tmp_path / "a"), state="SERGIPE").count() == 0
+    assert L.annual_rebuild(spark, arquivos, linhas, str(tmp_path / "b"), as_of=dt.date(2003, 1, 1)).count() == 0
+    assert L.annual_rebuild(spark, arquivos.limit(0), linhas, str(tmp_path / "c")).count() == 0
+    table = HotspotTable(spark, str(tmp_path / "b"))
+    assert table.exists() and table.files().count() == 0
+    # Monthly files start such a table.
+    L.load_files(spark, arquivos, linhas, table.path, L.exact_period_files(arquivos, "mensal"))
+    assert table.read().count() == 2
+
+
+def test_rebuild_replaces_rows_even_by_none(spark, feed_dir, tmp_path):
+    arquivos, linhas = _frames(spark, feed_dir)
+    path = str(tmp_path / "table")
+    assert L.annual_rebuild(spark, arquivos, linhas, path).count() == 2
+    assert L.annual_rebuild(spark, arquivos, linhas, path, state="SERGIPE").count() == 0
+
+
+def test_unreadable_log_is_an_error(spark, feed_dir, tmp_path):
+    arquivos, linhas = _frames(spark, feed_dir)
+    path = tmp_path / "table"
+    L.annual_rebuild(spark, arquivos, linhas, str(path))
+    for part in (path / "_loads").glob("part-*"):
+        part.write_bytes(b"damaged for this test")
+    for crc in (path / "_loads").glob(".part-*"):
+        crc.unlink()
+    with pytest.raises(Exception, match="(?i)parquet"):
+        HotspotTable(spark, str(path)).exists()
+
+
+def test_periods_prune_partitions(spark, feed_dir, tmp_path):
+    arquivos, linhas = _frames(spark, feed_dir)
+    path = str(tmp_path / "table")
+    L.load_files(spark, arquivos, linhas, path, L.replay_files(arquivos))
+    table = HotspotTable(spark, path)
+    for start, end in [(D(2024, 3, 1), D(2024, 12, 31, 23)), (D(2024, 12, 31, 23), D(2025, 11, 1, 8)), (D(2025, 11, 1, 8), D(2025, 11, 2))]:
+        want = [r for r in table.read().collect() if start <= r.data < end]
+        found = table.read_period(start, end)
+        assert sorted(found.collect()) == sorted(want) and want
+        months = {(r.data.year, r.data.month) for r in want}
+        assert len(found.inputFiles()) >= len(months)
 
 
 def test_stream_equals_batch_across_restart(spark, feed_dir, tmp_path):
@@ -129,7 +199,8 @@ def test_stream_equals_batch_across_restart(spark, feed_dir, tmp_path):
     ST.land_manifest(spark.createDataFrame(arrivals[:1], ST.MANIFEST_SCHEMA), landing)
     ST.ingest_stream(spark, landing, linhas, path, ckpt)
     streamed = HotspotTable(spark, path).read()
-    batch = L.replayed_table(spark, arquivos, linhas, L.annual_files(arquivos) + L.stream_files(arquivos))
+    batch = L.replayed_table(spark, arquivos, linhas,
+                             L.one_after_another(L.annual_files(arquivos), L.stream_files(arquivos)))
     assert _key_rows(streamed) == _key_rows(batch)
     ledger = ST.file_ledger(HotspotTable(spark, path)).collect()
     assert len({r.arquivo for r in ledger}) == len(ledger)
@@ -147,8 +218,8 @@ def test_stream_daily_counts_survive_restart(spark, feed_dir, tmp_path):
         ST.ingest_stream(spark, landing, linhas, path, ckpt)
     table = HotspotTable(spark, path)
     streamed_files = [r.arquivo for r in arrivals]
-    # A replayed file writes its increments again; the counts do not change.
-    ST.record_daily_counts(table, streamed_files[:1])
+    # A replayed file counts once.
+    L.load_files(spark, arquivos, linhas, path, L.stream_files(arquivos), also=ST.write_daily_counts)
     counts = {(r.day, r.municipio): r.inserted for r in ST.daily_counts(table).collect()}
     rows = table.read(with_extras=True).where(F.col("source_file").isin(streamed_files))
     want = {(r.day, r.municipio): r["count"] for r in rows.groupBy(F.to_date("data").alias("day"), "municipio").count().collect()}
