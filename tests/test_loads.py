@@ -224,3 +224,40 @@ def test_stream_daily_counts_survive_restart(spark, feed_dir, tmp_path):
     rows = table.read(with_extras=True).where(F.col("source_file").isin(streamed_files))
     want = {(r.day, r.municipio): r["count"] for r in rows.groupBy(F.to_date("data").alias("day"), "municipio").count().collect()}
     assert counts == want and sum(counts.values()) == 5
+
+
+def test_corrections_follow_the_last_file(spark, feed_dir, tmp_path):
+    arquivos, linhas = _frames(spark, feed_dir)
+    path = str(tmp_path / "table")
+    L.load_files(spark, arquivos, linhas, path, L.one_after_another(L.annual_files(arquivos), L.stream_files(arquivos)))
+    table = HotspotTable(spark, path)
+    before = {r.id: r for r in table.read().collect()}
+    for _ in range(2):  # the second run changes nothing
+        L.apply_corrections(spark, arquivos, linhas, path)
+        after = {r.id: r for r in table.read().collect()}
+        times = {r.data: (r.satelite, r.bioma) for r in after.values()}
+        assert after.keys() == before.keys()
+        assert times[D(2025, 11, 1, 8)] == ("SAT-1", "Caatinga")  # the monthly file landed later
+        assert times[D(2025, 11, 2, 8)] == ("OTHER", "Cerrado")  # from the re-issue
+        assert times[D(2024, 12, 31, 23)] == ("LATE", "Cerrado")
+    assert table.files().count() == 5
+    # No file of the feed is loaded anew.
+    assert L.load_files(spark, arquivos, linhas, path, L.stream_files(arquivos)) == 0
+
+
+def test_withdrawn_rows_leave_the_table(spark, tmp_path):
+    f = Feed()
+    f.add("focos_diario_br_20251105_v2.csv", "diario", "20251105", [
+        RECENT_HEADER, recent(1, "-13.0", "-44.0", "2025-11-05 08:00:00", state="SERGIPE")], D(2025, 11, 6))
+    f.add("focos_diario_br_20251105.csv", "diario", "20251105", [
+        RECENT_HEADER, recent(1, "-13.0", "-44.0", "2025-11-05 08:00:00"),
+        recent(2, "-13.1", "-44.1", "2025-11-05 08:00:00", sat="FIRST")], D(2025, 11, 7))
+    f.add("focos_mensal_br_202511.csv", "mensal", "202511", [
+        RECENT_HEADER, recent(1, "-13.1", "-44.1", "2025-11-05 08:00:00", sat="LAST"),
+        recent(2, "-13.1", "-44.1", "2025-11-05 08:00:00", sat="REPEAT")], D(2025, 12, 1))
+    arquivos, linhas = f.frames(spark)
+    path = str(tmp_path / "table")
+    L.load_files(spark, arquivos, linhas, path, L.stream_files(arquivos))
+    assert HotspotTable(spark, path).read().count() == 2
+    L.apply_corrections(spark, arquivos, linhas, path)
+    assert [r.satelite for r in HotspotTable(spark, path).read().collect()] == ["LAST"]
