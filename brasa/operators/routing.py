@@ -107,11 +107,16 @@ def case_cycle_time(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS
     """Hours from first arrival in the watched areas to the first exit at or after it."""
     arrivals = (first_arrival_per_case(movements, watched)
                 .groupBy("processo_id").agg(F.min("data_hora").alias("arrived_at")))
-    exits = exits_after(movements, watched)
-    # The join keeps every exit row of a case beside its single arrival; the
-    # exit side is the large one and AQE splits a skewed case's partition.
-    joined = exits.join(arrivals, "processo_id").where(F.col("data_hora") >= F.col("arrived_at"))
-    firsts = joined.groupBy("processo_id", "arrived_at").agg(F.min("data_hora").alias("exited_at"))
+    exits = exits_after(movements, watched).withColumn("day", F.to_date("data_hora"))
+    arrivals = arrivals.withColumn("day", F.to_date("arrived_at"))
+    # Exits on the day of arrival are compared one by one. Of later days the first exit will do, which leaves few rows
+    # of a case however busy it is.
+    same_day = exits.join(arrivals, ["processo_id", "day"]).where(F.col("data_hora") >= F.col("arrived_at"))
+    later = (exits.groupBy("processo_id", "day").agg(F.min("data_hora").alias("data_hora")).withColumnRenamed("day", "left_on")
+             .join(arrivals, "processo_id").where(F.col("left_on") > F.col("day")))
+    columns = ["processo_id", "arrived_at", "data_hora"]
+    firsts = (same_day.select(columns).unionByName(later.select(columns))
+              .groupBy("processo_id", "arrived_at").agg(F.min("data_hora").alias("exited_at")))
     hours = (F.unix_micros(F.col("exited_at").cast("timestamp")) - F.unix_micros(F.col("arrived_at").cast("timestamp"))) / 3.6e9
     return firsts.select("processo_id", "arrived_at", "exited_at", hours.alias("hours"))
 

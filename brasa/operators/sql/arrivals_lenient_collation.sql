@@ -1,17 +1,12 @@
--- First arrivals with ids and area codes compared without letter case or trailing spaces;
--- each case shows the trimmed id of its earliest qualifying row.
-WITH mov AS (
-  SELECT DISTINCT movimento_id, data_hora, usuario_destino_id,
-         rtrim(processo_id, ' ') AS ct, rtrim(area_usuario_destino_id, ' ') AS at,
-         lower(rtrim(processo_id, ' ')) AS ck, lower(rtrim(area_usuario_destino_id, ' ')) AS ak
-  FROM movimento_processo),
-ranked AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY ck, ak ORDER BY data_hora ASC NULLS FIRST, movimento_id) AS rn
-  FROM mov
-  WHERE ak IN ('0199','0054','0200','0025','0279','0198','0085','0278') AND ct IS NOT NULL AND ct <> ''),
-firsts AS (SELECT * FROM ranked WHERE rn = 1),
-m AS (SELECT ck, MIN(data_hora) AS t FROM firsts GROUP BY ck),
-kept AS (SELECT f.* FROM firsts f JOIN m ON f.ck = m.ck AND f.data_hora = m.t),
-shown AS (SELECT ck, arg_min(ct, (data_hora, movimento_id)) AS id FROM kept GROUP BY ck)
-SELECT s.id AS processo_id, k.at AS area_id, k.usuario_destino_id AS usuario_id, k.data_hora, k.movimento_id
-FROM kept k JOIN shown s ON s.ck = k.ck
+-- Where each case first arrived, with letter case and trailing spaces of ids and codes ignored. All areas reached at that
+-- time count, and the case shows its id as the earliest of these hand-offs spells it.
+SELECT first_value(arrival.id_text) OVER (PARTITION BY folded_id ORDER BY arrival.id) AS processo_id,
+       arrival.area_text AS area_id, arrival.receiver AS usuario_id, arrival.at AS data_hora, arrival.id AS movimento_id
+FROM (SELECT lower(rtrim(processo_id, ' ')) AS folded_id, lower(rtrim(area_usuario_destino_id, ' ')) AS folded_area,
+             min({'at': data_hora, 'id': movimento_id, 'receiver': usuario_destino_id,
+                  'id_text': rtrim(processo_id, ' '), 'area_text': rtrim(area_usuario_destino_id, ' ')}) AS arrival
+      FROM movimento_processo
+      GROUP BY ALL
+      HAVING folded_id != '' AND folded_area IN ('0025', '0054', '0085', '0198', '0199', '0200', '0278', '0279')
+         AND count(*) = count(data_hora))
+QUALIFY arrival.at = min(arrival.at) OVER (PARTITION BY folded_id)
