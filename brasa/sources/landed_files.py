@@ -4,19 +4,19 @@
 the due files to the landing folder (any filesystem pyarrow can open) and
 returns one status row per file; a failed download is logged and skipped.
 
-``read_landed`` reads landed files with the ``binaryFile`` source and emits
-one row per text line, keeping the raw bytes so that the encoding can be
-decided per file later. A ZIP archive is read from the first member whose
-name ends with the expected CSV name, in any folder; an archive that cannot
-be opened or lacks that member yields no lines and a status saying why. A ZIP
-is not splittable, so each archive is unpacked by one task; every later step
-works on the lines in parallel.
+``read_landed`` gives one row per text line, keeping the raw bytes so that the
+encoding can be decided per file later. Plain CSV files are read in splits, by
+as many tasks as their size asks for. A ZIP archive is read from the first
+member whose name ends with the expected CSV name, in any folder; an archive
+that cannot be opened or lacks that member yields no lines and a status saying
+why. A ZIP is not splittable, so one task unpacks it, a block of lines at a
+time: it holds the compressed archive (under 2 GB), never the whole member.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import io
+import itertools
 import logging
 import posixpath
 import uuid
@@ -25,6 +25,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,46 +83,85 @@ def feed_urls(spark: SparkSession, base_url: str, files: list[str]) -> DataFrame
     return spark.createDataFrame([(a, f"{base_url.rstrip('/')}/{a}") for a in files], "arquivo string, url string")
 
 
-def _split_lines(data: bytes) -> list[bytes]:
-    lines = data.split(b"\n")
-    if lines and lines[-1] == b"":
-        lines.pop()
-    return [x[:-1] if x.endswith(b"\r") else x for x in lines]
+_BROKEN = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError, ValueError)
 
 
-def _lines_of(name: str, content: bytes):
-    if not name.endswith(".zip"):
-        return None, "ok", _split_lines(content)
+def _find_member(name: str, content: pa.Buffer) -> tuple[str | None, str]:
+    """The CSV member of an archive and its status. The member is read to its end once, which checks it."""
     expected = name[: -len(".zip")] + ".csv"
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            member = next((m for m in archive.namelist() if m.endswith(expected)), None)
+        with zipfile.ZipFile(pa.BufferReader(content)) as archive:
+            names = archive.namelist()
+            member = next((m for m in names if m.endswith(expected)), None)
             if member is None:
-                first = archive.namelist()[0] if archive.namelist() else None
-                return first, "no_member", []
-            return member, "ok", _split_lines(archive.read(member))
-    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, OSError, ValueError):
-        return None, "corrupt", []
+                return (names[0] if names else None), "no_member"
+            with archive.open(member) as text:
+                while text.read(1 << 20):
+                    pass
+            return member, "ok"
+    except _BROKEN:
+        return None, "corrupt"
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rows(name: str, numbers: list, lines: list, member: str | None, status: str) -> pa.RecordBatch:
+    size = len(lines)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([name] * size), pa.array(numbers, pa.int64()), pa.array(lines, pa.binary()),
+         pa.array([member] * size, pa.string()), pa.array([status] * size)],
+        ["arquivo", "linha", "conteudo", "membro", "status"])
+
+
+def unpack(batches: Iterator[pa.RecordBatch], block: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Lines of the CSV member of each archive (path, content), ``block`` at a time."""
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             name = posixpath.basename(path)
-            member, status, lines = _lines_of(name, bytes(content))
-            if not lines:
-                yield pd.DataFrame({"arquivo": [name], "linha": [None], "conteudo": [None], "membro": [member],
-                                    "status": [status]})
-                continue
-            yield pd.DataFrame({"arquivo": name, "linha": range(1, len(lines) + 1), "conteudo": lines,
-                                "membro": member, "status": status})
+            member, status = _find_member(name, content.as_buffer())
+            first = 1
+            if status == "ok":
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive, archive.open(member) as text:
+                    while lines := [line.rstrip(b"\n").removesuffix(b"\r") for line in itertools.islice(text, block)]:
+                        yield _rows(name, list(range(first, first + len(lines))), lines, member, status)
+                        first += len(lines)
+            if first == 1:
+                yield _rows(name, [None], [None], member, status)
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each split on from its first byte: they rise through the file, with gaps."""
+    seen: dict[tuple[str, int], int] = {}
+    for batch in batches:
+        numbers = []
+        for split in zip(batch["arquivo"].to_pylist(), batch["start"].to_pylist()):
+            seen[split] = seen.get(split, 0) + 1
+            numbers.append(split[1] + seen[split])
+        yield pa.RecordBatch.from_arrays([batch["arquivo"], pa.array(numbers, pa.int64()), batch["conteudo"]],
+                                         ["arquivo", "linha", "conteudo"])
+
+
+def _plain_lines(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
+    """Lines of plain files. The text source keeps their bytes as they are."""
+    line = F.regexp_replace(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), "\r$", "")
+    lines = (spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(landing_dir)
+             .select(F.col("_metadata.file_name").alias("arquivo"), F.col("_metadata.file_block_start").alias("start"),
+                     F.encode(line, "ISO-8859-1").alias("conteudo")))
+    return lines.mapInArrow(_numbered, "arquivo string, linha long, conteudo binary")
 
 
 def read_landed(spark: SparkSession, landing_dir: str, pattern: str = "focos_*") -> DataFrame:
     """Lines of every landed file (one row per line; files without lines give one null line)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(landing_dir)
-             .select("path", "content"))
-    return files.mapInPandas(_unpack, LINE_SCHEMA)
+    def files(kind: str) -> DataFrame:
+        return spark.read.format("binaryFile").option("pathGlobFilter", f"{pattern}{kind}").load(landing_dir)
+
+    archives = files(".zip").select("path", "content").mapInArrow(unpack, LINE_SCHEMA)
+    none, ok = F.lit(None).cast("string").alias("membro"), F.lit("ok").alias("status")
+    # Spark skips files without a byte when it reads, but not when it lists them.
+    listed = [(posixpath.basename(path),) for path in files(".csv").inputFiles()]
+    filled = files(".csv").select(F.element_at(F.split("path", "/"), -1).alias("arquivo"))
+    empty = spark.createDataFrame(listed, "arquivo string").join(filled, "arquivo", "left_anti").select(
+        "arquivo", F.lit(None).cast("long").alias("linha"), F.lit(None).cast("binary").alias("conteudo"), none, ok)
+    plain = _plain_lines(spark, landing_dir, f"{pattern}.csv").select("arquivo", "linha", "conteudo", none, ok)
+    return archives.unionByName(plain).unionByName(empty)
 
 
 def _grain(name):
