@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from brasa.operators.movements import code_names, dedupe_movements, is_blank, live, status_names
 from brasa.params import CASE_STATE_CODE, EXCLUDED_SENDERS, NO_MUNICIPALITY, WATCHED_AREAS
+from brasa.session import ensure_checkpointing
 
 REPORT_COLUMNS: list[tuple[str, str]] = [
     # (column name, export label); the labels are the report's published headers.
@@ -231,27 +232,80 @@ def case_municipality(processo: DataFrame, municipio_ba: DataFrame, municipio: D
                         *keep)
 
 
+def case_milestones(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS) -> DataFrame:
+    """``(processo_id, arrivals, exited_at, newest_id)`` of each case that reached a watched area, in one pass of the log.
+
+    ``arrivals`` are those of :func:`first_arrival_per_case`, ``exited_at`` is
+    that of :func:`first_exit_per_case`, and ``newest_id`` the newest live
+    movement. A hand-off counts once for each of the three that it may be.
+    """
+    w = list(watched)
+    inside = F.col("area_usuario_destino_id").isin(w)
+    leaves = F.col("area_usuario_inicio_id").isin(w) & F.col("area_usuario_destino_id").isNotNull() & ~inside
+    roles = F.array_compact(F.array(
+        F.when(inside, F.struct(F.lit("in").alias("role"), F.col("area_usuario_destino_id").alias("area_id"))),
+        F.when(leaves, F.struct(F.lit("out").alias("role"), F.col("area_usuario_inicio_id").alias("area_id"))),
+        F.when(F.col("excluido") == 0, F.struct(F.lit("live").alias("role"), F.lit(None).cast("string").alias("area_id")))))
+    # At most two rows per watched area and one more remain of a case, whatever its share of the log.
+    ends = (movements.where(~is_blank(F.col("processo_id"))).withColumn("r", F.explode(roles))
+            .groupBy("processo_id", "r").agg(
+                F.min(F.struct(_first_key().alias("k"), F.col("usuario_destino_id").alias("u"))).alias("first"),
+                F.max(_newest_key()).alias("last")))
+    entry = F.struct(F.col("first.k.t").alias("data_hora"), F.col("r.area_id").alias("area_id"), F.col("first.u").alias("usuario_id"))
+    arrived = (F.col("r.role") == "in") & F.col("first.k.has_time")
+    cases = ends.groupBy("processo_id").agg(
+        F.collect_list(F.when(arrived, entry)).alias("arrivals"),
+        F.min(F.when(F.col("r.role") == "out", F.col("first.k.t"))).alias("exited_at"),
+        F.max(F.when(F.col("r.role") == "live", F.col("last.id"))).alias("newest_id"))
+    earliest = F.array_min(F.transform("arrivals", lambda a: a["data_hora"]))
+    return (cases.where(F.size("arrivals") > 0)
+            .withColumn("arrivals", F.filter("arrivals", lambda a: a["data_hora"] == earliest)))
+
+
+def latest_movements(movements: DataFrame, cases: DataFrame, area: DataFrame,
+                     excluded: Sequence[str] = EXCLUDED_SENDERS) -> DataFrame:
+    """Current movements of ``cases`` (processo_id, newest_id), each with the case's previous one, in one pass of the log.
+
+    ``current`` is null for a case without a current movement, ``previous``
+    without a previous one as :func:`previous_status` defines it.
+    """
+    senders = _area_lookup(area).select(F.col("area_id").alias("area_usuario_inicio_id"), "sigla")
+    rows = live(movements).join(cases, "processo_id").join(senders, "area_usuario_inicio_id", "left")
+    # A current movement keeps a row of its own; of all that may be the previous one, the newest remains.
+    before = F.col("sigla").isNotNull() & ~F.col("sigla").isin(list(excluded)) & (F.col("movimento_id") != F.col("newest_id"))
+    slots = F.array_compact(F.array(
+        F.when(F.col("fim_da_fila") == 1, F.struct(F.lit(True).alias("current"), F.col("movimento_id").alias("id"))),
+        F.when(before, F.struct(F.lit(False).alias("current"), F.lit(None).cast("long").alias("id")))))
+    details = F.struct(_newest_key().alias("k"), *[F.col(c) for c in (
+        "status_processo_id", "usuario_inicio_id", "usuario_destino_id", "area_usuario_inicio_id", "area_usuario_destino_id")])
+    kept = rows.withColumn("slot", F.explode(slots)).groupBy("processo_id", "slot").agg(F.max(details).alias("m"))
+    case = Window.partitionBy("processo_id")
+    return (kept.withColumn("previous", F.max(F.when(~F.col("slot.current"), F.col("m"))).over(case))
+            .withColumn("some", F.max("slot.current").over(case)).where(F.col("slot.current") | ~F.col("some"))
+            .select("processo_id", F.when(F.col("slot.current"), F.col("m")).alias("current"), "previous"))
+
+
 def case_routing_report(movements: DataFrame, processo: DataFrame, bridge: DataFrame, cliente: DataFrame,
                         cep: DataFrame, municipio: DataFrame, municipio_ba: DataFrame, area: DataFrame,
                         usuario: DataFrame, codes: DataFrame, watched: Sequence[str] = WATCHED_AREAS,
                         excluded: Sequence[str] = EXCLUDED_SENDERS, ordered: bool = True) -> DataFrame:
-    """The 25-column routing report, one row per first arrival and current movement."""
-    arrivals = first_arrival_per_case(movements, watched)
+    """The 25-column routing report, one row per first arrival and current movement.
+
+    The log is read twice: once for what happened to each case in the watched
+    areas, and once for the current and previous movements of those cases.
+    """
+    # Written once, since the second pass and the report both need them.
+    ensure_checkpointing(movements.sparkSession)
+    milestones = case_milestones(movements, watched).checkpoint()
+    latest = latest_movements(movements, milestones.select("processo_id", "newest_id"), area, excluded)
     cases = processo.select(
         "processo_id", F.col("numero").alias("case_number"), F.col("descricao").alias("description"),
         F.col("data_formacao").alias("opened_at"), "municipio_id", "familia_processo_id",
         "grupo_tipo_processo_id", "tipo_processo_id", F.lit(True).alias("_present"))
-    current = current_status(movements, usuario, area, codes).drop("movimento_id")
-    exits = first_exit_per_case(movements, watched)
     clients = client_pick(bridge, cliente, cep, municipio).select("processo_id", "client_municipality", "client_state")
-    previous = previous_status(movements, usuario, area, codes, excluded)
-
     # Case-keyed joins first, all on the same partitioning of processo_id.
-    by_case = (arrivals.join(cases, "processo_id", "left")
-               .join(current, "processo_id", "left")
-               .join(exits, "processo_id", "left")
-               .join(clients, "processo_id", "left")
-               .join(previous, "processo_id", "left"))
+    by_case = (milestones.join(latest, "processo_id", "left").join(cases, "processo_id", "left")
+               .join(clients, "processo_id", "left").withColumn("arrival", F.explode("arrivals")))
 
     preferred, general = _preferred_and_general(municipio_ba, municipio)
     areas = _area_lookup(area)
@@ -264,17 +318,28 @@ def case_routing_report(movements: DataFrame, processo: DataFrame, bridge: DataF
             .join(typ, "tipo_processo_id", "left")
             .join(preferred, "municipio_id", "left")
             .join(general, "municipio_id", "left")
-            .join(areas.select("area_id", F.col("area").alias("arrival_area"), F.col("sigla").alias("arrival_area_abbr")),
-                  "area_id", "left")
-            .join(users.select("usuario_id", F.col("nome").alias("arrival_owner")), "usuario_id", "left"))
+            .join(areas.select(F.col("area_id").alias("_in"), F.col("area").alias("arrival_area"),
+                               F.col("sigla").alias("arrival_area_abbr")), F.col("arrival.area_id") == F.col("_in"), "left"))
+    for name, key in (("arrival_owner", "arrival.usuario_id"), ("current_sender", "current.usuario_inicio_id"),
+                      ("current_owner", "current.usuario_destino_id"), ("previous_sender", "previous.usuario_inicio_id")):
+        named = users.select(F.col("usuario_id").alias(f"_{name}"), F.col("nome").alias(name))
+        full = full.join(named, F.col(key) == F.col(f"_{name}"), "left")
+    for name, key in (("current_sender_area", "current.area_usuario_inicio_id"),
+                      ("current_owner_area", "current.area_usuario_destino_id"),
+                      ("previous_sender_area", "previous.area_usuario_inicio_id")):
+        named = areas.select(F.col("area_id").alias(f"_{name}"), F.col("sigla").alias(name))
+        full = full.join(named, F.col(key) == F.col(f"_{name}"), "left")
+    for name, key in (("current_status", "current.status_processo_id"), ("previous_status", "previous.status_processo_id")):
+        named = status_names(codes).toDF(f"_{name}", name)
+        full = full.join(named, F.col(key) == F.col(f"_{name}"), "left")
     report = full.select(
         F.col("processo_id").alias("case_id"), "case_number", "case_family", "case_group", "case_type",
         "description", "opened_at",
         municipality_name(F.col("_present").isNotNull(), F.col("municipio_id")).alias("case_municipality"),
-        F.col("data_hora").alias("arrived_at"), "arrival_area", "arrival_area_abbr", "arrival_owner",
-        "current_at", "current_sender", "current_sender_area", "current_status", "current_owner",
-        "current_owner_area", "exited_at", "client_municipality", "client_state", "previous_at",
-        "previous_status", "previous_sender", "previous_sender_area")
+        F.col("arrival.data_hora").alias("arrived_at"), "arrival_area", "arrival_area_abbr", "arrival_owner",
+        F.col("current.k.t").alias("current_at"), "current_sender", "current_sender_area", "current_status", "current_owner",
+        "current_owner_area", "exited_at", "client_municipality", "client_state",
+        F.col("previous.k.t").alias("previous_at"), "previous_status", "previous_sender", "previous_sender_area")
     return report.orderBy("case_id") if ordered else report
 
 

@@ -151,6 +151,11 @@ def case_routing_report(spark: SparkSession, base_dir: str, watched: Sequence[st
                                  watched, excluded)
 
 
+def case_report_preview(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
+    """The report's first rows by case id, for a look at a run's result."""
+    return R.preview(case_routing_report(spark, base_dir), rows=rows)
+
+
 def arrivals_lenient_collation(spark: SparkSession, base_dir: str,
                                watched: Sequence[str] = WATCHED_AREAS) -> DataFrame:
     """First arrivals comparing ids and codes without case or trailing spaces."""
