@@ -72,7 +72,9 @@ def _picked(rows: DataFrame, keys: DataFrame, by: str) -> DataFrame:
 
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs ``(a, b)`` of keys of different lines that at most ``edits`` edits of a character tell apart."""
-    signed = lines.select("key", F.explode(segment_signatures(F.col("line"), edits)).alias("signature"))
+    # Signing the lines is most of the work, so it is done once for the two steps that need it.
+    signed = (lines.select("key", segment_signatures(F.col("line"), edits).alias("signatures")).checkpoint()
+              .select("key", F.explode("signatures").alias("signature")))
     # Smallest and largest key are summed up before the shuffle, so a common line costs a row a task.
     shared = (signed.groupBy("signature").agg(F.min("key").alias("lo"), F.max("key").alias("hi"))
               .where("lo < hi").select("signature").checkpoint())
@@ -96,7 +98,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 32, shortest: int = 1) -> DataFrame:
-    """``(doc_id, line_no, first_doc, first_line, duplicate)`` for each line of ``docs`` (doc_id, text).
+    """``(doc_id, line_no, chars, first_doc, first_line, duplicate)`` for each line of ``docs`` (doc_id, text).
 
     Lines belong together if a chain of lines leads from one to the other, each
     within ``edits`` edits of the last. ``first_doc`` and ``first_line`` name the
@@ -110,24 +112,48 @@ def line_classes(docs: DataFrame, edits: int = 2, min_chars: int = 32, shortest:
     ensure_checkpointing(docs.sparkSession)
     lines = lines_of(docs, shortest)
     classes = components(similar_lines(lines.where(has_chars(F.col("line"), min_chars)), edits)).toDF("key", "class")
-    placed = (lines.select("doc_id", "line_no", "key").join(classes, "key", "left")
+    placed = (lines.select("doc_id", "line_no", "key", F.length("line").alias("chars")).join(classes, "key", "left")
               .withColumn("class", F.coalesce("class", "key")))
     # Written first, so that the join below can split a class that holds a large share of the lines.
     first = placed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first")).checkpoint()
     here = F.struct("doc_id", "line_no")
     return placed.join(first, "class").select(
-        "doc_id", "line_no", F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"),
+        "doc_id", "line_no", "chars", F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"),
         (~here.eqNullSafe(F.col("first"))).alias("duplicate"))
 
 
-def without_duplicates(docs: DataFrame, edits: int = 2, min_chars: int = 32, shortest: int = 1) -> DataFrame:
+def _copied(docs: DataFrame, classes: DataFrame, share: float) -> DataFrame:
+    """Ids of documents that have ``share`` or more of their text in lines of earlier documents."""
+    repeated = (classes.where("duplicate and first_doc != doc_id").groupBy("doc_id").agg(F.sum("chars").alias("repeated")))
+    sizes = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("size"))
+    return repeated.join(sizes, "doc_id").where(F.col("repeated") >= share * F.col("size")).select("doc_id")
+
+
+def without_duplicates(docs: DataFrame, edits: int = 2, min_chars: int = 32, shortest: int = 1,
+                       copied: float | None = None) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; a document left without text goes too.
 
-    Lines under ``shortest`` characters stay, however often they repeat. Documents with nothing to remove stay as they are, empty and null ones included.
+    Lines under ``shortest`` characters stay, however often they repeat.
+    Documents with nothing to remove stay as they are, empty and null ones
+    included. A document that has a share ``copied`` or more of its text in
+    lines of earlier documents is a near copy: it goes as a whole, since the
+    few lines of its own make no text, and its lines do not count as earlier
+    ones for others.
     """
-    gone = (line_classes(docs.select("doc_id", "text"), edits, min_chars, shortest)
-            .where("duplicate and doc_id is not null").groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")))
-    rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    classes = line_classes(docs.select("doc_id", "text"), edits, min_chars, shortest)
+    if copied is not None:
+        classes = classes.checkpoint()
+        copies = _copied(docs.select("doc_id", "text"), classes, copied).checkpoint()
+        docs = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+        left = classes.join(copies, "doc_id", "left_anti")
+        line = F.struct("doc_id", "line_no")
+        first = left.groupBy("first_doc", "first_line").agg(F.min(line).alias("first")).checkpoint()
+        classes = left.join(first, ["first_doc", "first_line"]).withColumn("duplicate", line != F.col("first"))
+    gone = (classes.where("duplicate and doc_id is not null").groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")))
+    # Numbers of the lines that stay, then those lines: in proportion to their number.
+    lines = F.split("text", "\n", -1)
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    rest = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
     return (docs.join(gone, "doc_id", "left").withColumn("text", text)
             .where(F.col("_gone").isNull() | (F.trim("text") != "")).select(docs.columns))

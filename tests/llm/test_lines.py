@@ -19,3 +19,16 @@ def test_short_repeats_stay_if_asked(spark):
     kept = dict(map(tuple, line_join.without_duplicates(docs, shortest=32).collect()))
     assert kept == {**dict(TEXTS), 2: "Summary\n}\nSummery"}
     assert dict(map(tuple, line_join.without_duplicates(docs).collect())) == {1: TEXTS[0][1], 2: "Summery", 3: None}
+
+
+def test_near_copies_leave_no_fragment(spark):
+    body = [" ".join(f"{word}{i * i}" for word in ("several", "documents", "share", "this", "line")) + "." for i in range(3, 13)]
+    changed = [*body[:4], "a sentence that only the copies have, which is long enough to count", *body[5:]]
+    docs = [(1, "\n".join(body)), (2, "\n".join(changed)), (3, "\n".join(changed)),
+            (4, f"{changed[4]}\nand a text of its own that goes on for a while, in words nobody else uses"),
+            (5, "\n".join(["the same line again and again, but in one document"] * 20)), (6, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = dict(map(tuple, line_join.without_duplicates(frame, copied=0.8).collect()))
+    # The copies' own line is gone with them, so document 4 keeps it.
+    assert kept == {1: docs[0][1], 4: docs[3][1], 5: docs[4][1].split("\n")[0], 6: None}
+    assert 2 in dict(map(tuple, line_join.without_duplicates(frame).collect()))
