@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brasa.session import ensure_checkpointing
+
 
 class Rule(NamedTuple):
     """A kind of secret: matches of ``pattern`` whose ``group`` has ``least`` characters or more."""
@@ -84,8 +86,10 @@ def scan_history(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RUL
     (unseen.select("blob", found.alias("findings"), _version(rules).alias("rules"))
      .write.mode("append").partitionBy("rules").parquet(f"{ledger}/scans"))
     scanned = spark.read.schema(empty.schema).parquet(f"{ledger}/scans").where(F.col("rules") == _version(rules))
-    # A scan that was repeated after a failure leaves equal rows.
-    return versions.drop("findings").join(scanned.select("blob", "findings").dropDuplicates(["blob"]), "blob")
+    # A scan that was repeated after a failure leaves equal rows. Written first, so that the join can split a content
+    # that many paths hold.
+    ensure_checkpointing(spark)
+    return versions.drop("findings").join(scanned.select("blob", "findings").dropDuplicates(["blob"]).checkpoint(), "blob")
 
 
 def span_list(findings: Column) -> Column:
