@@ -65,8 +65,10 @@ def report_csv_export(spark: SparkSession, base_dir: str, export_dir: str | None
 
 # -- incremental refresh ----------------------------------------------------
 
-BUCKETS = 64
-STATE_SCHEMA = StructType([StructField("version", LongType()), StructField("max_movimento_id", LongType())])
+# Hand-offs whose cases share a bucket, about. The first run fixes the number of buckets by it.
+BUCKET_ROWS = 500_000
+STATE_SCHEMA = StructType([StructField("version", LongType()), StructField("max_movimento_id", LongType()),
+                           StructField("buckets", LongType())])
 BUCKET_SCHEMA = StructType([StructField("bucket", IntegerType()), StructField("version", LongType())])
 
 
@@ -75,35 +77,38 @@ class StoredReport:
 
     Data lives under ``data/v=V/bucket=B``; ``_buckets`` maps each bucket to
     the version holding it and ``_state`` records the highest movement id
-    processed per version.
+    processed per version and the number of buckets, which stays as the first
+    run chose it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        self.buckets = 1
 
     def _read(self, sub: str, schema: StructType) -> DataFrame:
         return read_if_written(self.spark, f"{self.path}/{sub}", schema)
 
     def state(self) -> tuple[int, int | None]:
         row = self._read("_state", STATE_SCHEMA).orderBy(F.col("version").desc()).first()
-        return (0, None) if row is None else (int(row.version), row.max_movimento_id)
+        if row is None:
+            return 0, None
+        self.buckets = row.buckets
+        return int(row.version), row.max_movimento_id
 
     def bucket_of(self, case: str = "case_id"):
         return F.pmod(F.xxhash64(F.col(case)), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame:
-        latest = self._read("_buckets", BUCKET_SCHEMA).groupBy("bucket").agg(F.max("version").alias("version"))
+        self.state()  # the number of buckets; a first run that was cut short may have had more
+        known = self._read("_buckets", BUCKET_SCHEMA).where(F.col("bucket") < self.buckets)
+        latest = known.groupBy("bucket").agg(F.max("version").alias("version"))
         wanted = [(r.bucket, r.version) for r in latest.collect()]  # at most one row per bucket
         data = self.spark.read.parquet(f"{self.path}/data") if wanted else None
         if data is None:
             return self.spark.createDataFrame([], _report_schema(self.spark))
-        cond = None
-        for b, v in wanted:
-            c = (F.col("bucket") == b) & (F.col("v") == v)
-            cond = c if cond is None else cond | c
-        return data.where(cond).drop("bucket", "v")
+        folders = [f"{version}/{bucket}" for bucket, version in wanted]
+        return data.where(F.concat_ws("/", "v", "bucket").isin(folders)).drop("bucket", "v")
 
     def write(self, rows: DataFrame, buckets: list[int] | None, max_id: int) -> None:
         # A new number for each attempt: one that was cut short leaves files that nothing refers to.
@@ -113,7 +118,7 @@ class StoredReport:
         touched = list(range(self.buckets)) if buckets is None else buckets
         self.spark.createDataFrame([(b, version) for b in touched], BUCKET_SCHEMA).coalesce(1).write.mode(
             "append").parquet(f"{self.path}/_buckets")
-        self.spark.createDataFrame([(version, max_id)], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.spark.createDataFrame([(version, max_id, self.buckets)], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_state")
 
 
@@ -129,10 +134,11 @@ def _report_schema(spark: SparkSession):
 def refresh_report(spark: SparkSession, t: Tables, movements: DataFrame, store: StoredReport) -> bool:
     """Bring the stored report up to date with ``movements``; False when nothing was new."""
     _, done = store.state()
-    top = movements.agg(F.max("movimento_id").alias("m")).first().m
+    top, rows = movements.agg(F.max("movimento_id"), F.count(F.lit(1))).first()
     if top is None or (done is not None and top <= done):
         return False
     if done is None:
+        store.buckets = max(8, rows // BUCKET_ROWS)
         store.write(_report(t, movements, ordered=False), None, int(top))
         return True
     fresh = movements.where(F.col("movimento_id") > done)
