@@ -37,6 +37,9 @@ RULES = (
     Rule("pem", _PRIVATE_KEY, 0, 0),
 )
 
+#: Matches that are gathered at a time.
+BLOCK = 128
+
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -57,8 +60,20 @@ def spans(text: Column, rule: Rule, rank: int) -> Column:
         return F.struct(end.alias("at"), F.when(good, F.concat(done["found"], found)).otherwise(done["found"]).alias("found"))
 
     none = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(steps, start, add)["found"]).otherwise(none)
+
+    def add_up(steps: Column) -> Column:
+        """Arrays are copied as they grow, so a block of matches is gathered before it joins the rest."""
+        def add_block(done: Column, first: Column) -> Column:
+            start = F.struct(done["at"].alias("at"), none.alias("found"))
+            block = F.aggregate(F.slice(steps, first, F.lit(BLOCK)), start, add)
+            return F.struct(block["at"].alias("at"), F.concat(done["found"], block["found"]).alias("found"))
+
+        start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(steps), F.lit(BLOCK)), start, add_block)["found"]
+
+    # Inside a lambda the steps have a name, so the text is not searched again for every block.
+    found = F.transform(F.array(steps), add_up)[0]
+    return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
 def _version(rules: tuple[Rule, ...]) -> Column:
