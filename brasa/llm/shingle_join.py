@@ -20,16 +20,18 @@ BROADCAST_IDS = 2_000_000
 
 PARITIES = [f"p{k}" for k in range(8)]
 
-#: Groups a set gives signatures of at most. Two in five groups hold at most one difference at the threshold, so
-#: linked sets share none of so many with a chance below 1e-13.
-MOST_GROUPS = 64
-
-
 class Rule(NamedTuple):
-    """Texts link if they share at least ``percent`` of their distinct runs of ``words`` words."""
+    """Texts link if they share at least ``percent`` of their distinct runs of ``words`` words.
+
+    A set gives signatures of at most ``groups`` groups. Two in five groups hold
+    at most one difference at the threshold, so linked sets share none of 64
+    with a chance below 1e-13. ``None`` sends all groups of large sets, which
+    leaves no such chance and costs more signatures.
+    """
 
     words: int = 5
     percent: int = 80
+    groups: int | None = 64
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +57,8 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(edges)
 
 
-def signatures(text: np.ndarray, values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(text: np.ndarray, values: np.ndarray, sizes: np.ndarray, percent: int,
+               most: int | None = Rule().groups) -> tuple[np.ndarray, np.ndarray]:
     """``(text, signature)`` such that any two sets that link share a signature.
 
     In a band whose sets have up to n members, linked sets differ in at most
@@ -66,10 +69,10 @@ def signatures(text: np.ndarray, values: np.ndarray, sizes: np.ndarray, percent:
 
     Unrelated sets would share signatures without members. A few spare groups
     make up for those: a set leaves them out unless more of its groups than
-    the spare ones have any. Sets of over about 600 members (1,200 at nine
-    tenths) use only the first ``MOST_GROUPS`` groups.
+    the spare ones have any. Only the first ``most`` groups are used; with 64 of
+    them, that concerns sets of over about 600 members (1,200 at nine tenths).
     """
-    edges = _bands(percent)
+    edges, most = _bands(percent), most or 1 << 40
     band = np.searchsorted(edges, np.maximum(sizes, 1), "right") - 1
     found = []
     for up in (0, 1):
@@ -78,7 +81,7 @@ def signatures(text: np.ndarray, values: np.ndarray, sizes: np.ndarray, percent:
         used = (sizes > 0) & (differences > 0) & ((up == 0) | (100 * sizes >= percent * edges[band + 1]))
         needed = differences // 2 + 1
         spare = np.where(needed < 4, 0, needed // 10 + 1)
-        groups = np.where(used, np.minimum(needed + spare, MOST_GROUPS), 0)
+        groups = np.where(used, np.minimum(needed + spare, most), 0)
         first = np.concatenate(([0], np.cumsum(3 * groups)))
         own = np.flatnonzero(used[text])
         of, value = text[own], values[own]
@@ -92,7 +95,7 @@ def signatures(text: np.ndarray, values: np.ndarray, sizes: np.ndarray, percent:
         rest = np.repeat(sums.reshape(-1, 3).sum(axis=1, dtype=np.uint64), 3) - sums
         empty = np.repeat(members.reshape(-1, 3).sum(axis=1), 3) == members
         hollow = np.bincount(set_[::3][empty.reshape(-1, 3).any(axis=1)], minlength=sizes.size)
-        sent = ~empty | ((hollow > spare) & (needed + spare <= MOST_GROUPS))[set_]
+        sent = ~empty | ((hollow > spare) & (needed + spare <= most))[set_]
         found.append((set_[sent], joined(rest, place.astype(np.uint64), (band + up)[set_].astype(np.uint64))[sent]))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
@@ -127,7 +130,8 @@ def shared_signatures(docs: DataFrame, rule: Rule) -> DataFrame:
                 if key not in seen:
                     seen.add(key)
                     fresh[i] = True
-            of, signature = signatures(text[fresh[text]], values[fresh[text]], np.where(fresh, sizes, 0), rule.percent)
+            of, signature = signatures(text[fresh[text]], values[fresh[text]], np.where(fresh, sizes, 0), rule.percent,
+                                       rule.groups)
             yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(keys[of])],
                                              ["signature", "set_key"])
 
@@ -225,7 +229,8 @@ def _rare_pairs(texts: DataFrame, groups: DataFrame, traits: DataFrame, rule: Ru
                 [block["set_key"].take(pa.array(text)), block["component"].take(pa.array(text)), pa.array(prefix[text]),
                  pa.array(values.view(np.int64))], ["set_key", "component", "prefix", "shingle"])
 
-    rows = (texts.join(groups, "set_key").select("set_key", "component", "text")
+    # Repeated rows of the input would otherwise count their shingles twice.
+    rows = (texts.dropDuplicates(["set_key"]).join(groups, "set_key").select("set_key", "component", "text")
             .mapInArrow(run, "set_key long, component long, prefix long, shingle long").checkpoint())
     counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"),
                                          F.max("component").alias("hi"))
@@ -244,7 +249,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     ``component_id`` is the smallest id that can be reached by links. Sets that
     are equal count once; different ones that share a signature are compared
     with the centre of that signature first, and those still apart with each
-    other where their rarest shingles meet. No link is lost. Texts that are null
+    other where their rarest shingles meet. No link is lost, but for the chance
+    that ``rule.groups`` leaves in very large sets. Texts that are null
     or have no word have no shingle and link with nothing. Equal sets are told
     by 64-bit hashes.
     """
@@ -269,6 +275,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         found = components(links.union(more)).toDF("set_key", "component")
     rows = (keys.join(found, "set_key", "left")
             .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))))
-    smallest = rows.dropna(subset=["component"]).groupBy("component").agg(F.min("id").alias("component_id"))
+    # Written first, so that the join below can split a group that holds a large share of the documents.
+    smallest = rows.dropna(subset=["component"]).groupBy("component").agg(F.min("id").alias("component_id")).checkpoint()
     return (rows.join(smallest, "component", "left")
             .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
