@@ -14,7 +14,7 @@ from brasa.llm.words import LOWER, blocks, find_words, joined, mix
 from brasa.operators.components import components
 from brasa.session import ensure_checkpointing
 
-#: Ids up to this many (8 bytes each) are broadcast to pick their texts; beyond it the texts are shuffled.
+#: Tables of one or two numbers a row are broadcast up to this many rows; beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
 
 
@@ -141,6 +141,12 @@ def shared_signatures(docs: DataFrame, rule: Rule) -> DataFrame:
             .where("lo < hi").select("signature", "set_key").distinct())
 
 
+def _looked_up(table: DataFrame) -> DataFrame:
+    """A checkpointed ``table`` for a join, broadcast if its rows are few: then large groups need not move."""
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
+
+
 def _texts_of(docs: DataFrame, keys: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(set_key, text)``: one text for each wanted set."""
     chosen = (keys.join(wanted.select("set_key").distinct(), "set_key")
@@ -273,9 +279,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     if not apart.isEmpty():
         more = confirmed(_rare_pairs(_texts_of(docs, keys, apart), apart, traits, rule), texts, rule)
         found = components(links.union(more)).toDF("set_key", "component")
-    rows = (keys.join(found, "set_key", "left")
+    rows = (keys.join(_looked_up(found), "set_key", "left")
             .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))))
-    # Written first, so that the join below can split a group that holds a large share of the documents.
-    smallest = rows.dropna(subset=["component"]).groupBy("component").agg(F.min("id").alias("component_id")).checkpoint()
-    return (rows.join(smallest, "component", "left")
+    smallest = rows.dropna(subset=["component"]).groupBy("component").agg(F.min("id").alias("component_id"))
+    return (rows.join(_looked_up(smallest), "component", "left")
             .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
