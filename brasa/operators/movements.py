@@ -70,7 +70,6 @@ def movement_log_audit(movements: DataFrame, processo: DataFrame, area: DataFram
         .join(users.withColumnRenamed("_user", "_sender"), F.col("usuario_inicio_id") == F.col("_sender"), "left")
         .join(users.withColumnRenamed("_user", "_owner"), F.col("usuario_destino_id") == F.col("_owner"), "left")
         .join(statuses, F.col("status_processo_id") == F.col("_status"), "left")
-        .join(cases, F.col("processo_id") == F.col("_case"), "left")
     )
     blank = is_blank(F.col("processo_id"))
     per_movement = flagged.agg(
@@ -82,20 +81,21 @@ def movement_log_audit(movements: DataFrame, processo: DataFrame, area: DataFram
         F.count_if((F.col("usuario_inicio_id").isNotNull() & F.col("_sender").isNull())
                    | (F.col("usuario_destino_id").isNotNull() & F.col("_owner").isNull())).alias("unknown_users"),
         F.count_if(F.col("_status").isNull()).alias("unknown_statuses"),
-        F.count_if(~blank & F.col("_case").isNull()).alias("orphan_movements"),
     )
-    current_counts = (
-        mov.where(~blank)
-        .groupBy("processo_id")
-        .agg(F.count_if((F.col("fim_da_fila") == 1) & (F.col("excluido") == 0)).alias("n"))
-        .agg(F.count_if(F.col("n") == 0).alias("cases_without_current"),
+    # Counted before the join with the cases, which then sees one row a case however busy it is.
+    per_case = (
+        mov.where(~blank).groupBy("processo_id")
+        .agg(F.count(F.lit(1)).alias("moves"), F.count_if((F.col("fim_da_fila") == 1) & (F.col("excluido") == 0)).alias("n"))
+        .join(cases, F.col("processo_id") == F.col("_case"), "left")
+        .agg(F.coalesce(F.sum(F.when(F.col("_case").isNull(), F.col("moves"))), F.lit(0)).alias("orphan_movements"),
+             F.count_if(F.col("n") == 0).alias("cases_without_current"),
              F.count_if(F.col("n") >= 2).alias("cases_with_several_current"))
     )
     parts = [
         (whole, ["rows", "movements", "repeated_rows"]),
         (per_movement, ["blank_case_ids", "null_times", "null_destinations", "unknown_areas",
-                        "unknown_users", "unknown_statuses", "orphan_movements"]),
-        (current_counts, ["cases_without_current", "cases_with_several_current"]),
+                        "unknown_users", "unknown_statuses"]),
+        (per_case, ["orphan_movements", "cases_without_current", "cases_with_several_current"]),
     ]
     out = None
     for frame, names in parts:
