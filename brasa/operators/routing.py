@@ -251,7 +251,8 @@ def case_milestones(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS
             .groupBy("processo_id", "r").agg(
                 F.min(F.struct(_first_key().alias("k"), F.col("usuario_destino_id").alias("u"))).alias("first"),
                 F.max(_newest_key()).alias("last")))
-    entry = F.struct(F.col("first.k.t").alias("data_hora"), F.col("r.area_id").alias("area_id"), F.col("first.u").alias("usuario_id"))
+    entry = F.struct(F.col("first.k.t").alias("data_hora"), F.col("r.area_id").alias("area_id"),
+                     F.col("first.u").alias("usuario_id"))
     arrived = (F.col("r.role") == "in") & F.col("first.k.has_time")
     cases = ends.groupBy("processo_id").agg(
         F.collect_list(F.when(arrived, entry)).alias("arrivals"),
