@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brasa.operators.components import components
@@ -23,20 +24,25 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * points @ pivots.T, 0))
 
 
-def cells(points: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
-    """Each point at home in the cell of its nearest pivot, and as a guest wherever a partner may be at home.
+def cells(points: DataFrame, pivots: dict[object, np.ndarray], reach: float) -> DataFrame:
+    """Each point at home in the cell of its label's nearest pivot, and as a guest wherever a partner may be at home.
 
     A partner within ``reach`` is at most ``reach`` further from its own pivot
     than that pivot's distance from here, and no nearer to mine. By the triangle
     inequality its pivot is at most ``2 * reach`` further away than mine.
+    Labels without a pivot are one cell.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                away = _distances(_matrix(batch["vec"]), pivots)
-                row, cell = np.nonzero(away <= away.min(axis=1)[:, None] + 2 * reach + 1e-9)
-                home = away.argmin(axis=1)[row] == cell
-                taken = batch.take(pa.array(row))
+            labels = batch["label"].dictionary_encode()
+            for number, label in enumerate(labels.dictionary.to_pylist()):
+                own = batch.filter(pc.equal(labels.indices, number))
+                row, cell, home = np.arange(own.num_rows), np.zeros(own.num_rows, np.int64), np.ones(own.num_rows, bool)
+                if label in pivots:
+                    away = _distances(_matrix(own["vec"]), pivots[label])
+                    row, cell = np.nonzero(away <= away.min(axis=1)[:, None] + 2 * reach + 1e-9)
+                    home = away.argmin(axis=1)[row] == cell
+                taken = own.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell), pa.array(home)],
                                                  [*taken.schema.names, "cell", "home"])
     kind = points.schema["vec"].dataType.simpleString()
@@ -45,6 +51,14 @@ def cells(points: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
              "cell long, home boolean")
 
 
+def _filled(vectors: DataFrame, valid: Column) -> DataFrame:
+    """Vectors filled up with zeros to the length of the longest valid one."""
+    kind = vectors.schema["vec"].dataType.elementType.simpleString()
+    width = vectors.where(valid).agg(F.max(F.size("vec"))).first()[0] or 0
+    zeros = F.array_repeat(F.lit(0).cast(kind), F.lit(width) - F.size("vec"))
+    return vectors.withColumn("vec", F.when(valid & (F.size("vec") < width), F.concat("vec", zeros)).otherwise(F.col("vec")))
+
+
 def _linked(group: pa.Table, least: float) -> pa.Table:
     """Links of the points at home in a block to all its points, and a common root for those that hang together."""
     group = group.combine_chunks()
@@ -69,13 +83,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, cell_rows: int = 4096,
     Vectors with equal labels link when their cosine is at least ``least``.
     ``n_links`` counts the others linked to a vector, ``component_id`` is the
     smallest id in reach and ``kept`` marks the row that has it. Equal vectors
-    are compared once. There are about as many pivots as make cells of
+    are compared once. Each label has about as many pivots as make cells of
     ``cell_rows`` rows; larger cells are cut into blocks that are compared two
     by two, so no task holds more than two blocks.
 
     A vector that is null, empty, zero or holds a null or non-finite component
-    links with nothing, and so does a null label. All others of a label must
-    have one length.
+    links with nothing, and so does a null label. Vectors that are shorter than
+    others count as filled up with zeros.
     """
     spark = vectors.sparkSession
     ensure_checkpointing(spark)
@@ -83,14 +97,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, cell_rows: int = 4096,
     usable = F.expr("label is not null and size(vec) > 0 and exists(vec, x -> x != 0) and "
                     "forall(vec, x -> x is not null and not isnan(x) and abs(x) < double('inf'))")
     valid = F.coalesce(usable, F.lit(False))
+    vectors = _filled(vectors, valid)
     points = (vectors.where(valid).groupBy("label", "vec")
               .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint())
     n = min(max_pivots, points.count() // cell_rows + 1)
-    chosen = points.orderBy(F.xxhash64("id"), "id", "label").limit(n).select("vec").toArrow()["vec"].combine_chunks()
+    # Chosen by a hash, so a label has pivots in proportion to its points.
+    chosen = points.orderBy(F.xxhash64("id"), "id", "label").limit(n).select("label", "vec").toArrow().combine_chunks()
     links = points.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root"))
     if len(chosen):
-        chosen = chosen.chunk(0) if isinstance(chosen, pa.ChunkedArray) else chosen
-        placed = cells(points, _matrix(chosen), float(np.sqrt(2 - 2 * least)))
+        labels, matrix = np.array(chosen["label"].to_pylist(), object), _matrix(chosen["vec"].chunk(0))
+        pivots = {label: matrix[labels == label] for label in set(labels)}
+        placed = cells(points, pivots, float(np.sqrt(2 - 2 * least)))
         sizes = placed.groupBy("label", "cell").agg(
             F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("blocks"))
         own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
