@@ -128,20 +128,22 @@ class Model(NamedTuple):
         return out
 
 
-def train(docs: DataFrame, bits: int = 20) -> Model:
+def train(docs: DataFrame, bits: int | None = None) -> Model:
     """Fit one model per value of ``lang`` on all texts of ``docs`` (text, lang).
 
     Counts are made over the whole table. Shorter n-grams count the distinct
     characters before them, as Kneser-Ney smoothing asks. The model that goes to
     the tasks has at most ``2 ** bits`` n-grams of each length and language:
-    those whose hashes agree in that many bits are merged, a handful in
-    alphabetic scripts. Rows with a null text or language are left out.
+    those whose hashes agree in that many bits are merged. By default the number
+    follows the distinct n-grams of the corpus, so that few are. Rows with a
+    null text or language are left out.
 
-    The rejection limit of a language is the highest cross-entropy that its own
-    texts reach in training, plus a tenth; texts taken for another language do
-    not count.
+    The rejection limit of a language is the cross-entropy that only one in a
+    thousand of its own texts exceeds in training, plus a tenth; texts taken for
+    another language do not count.
     """
     level, levels = count_n_grams(docs).checkpoint(), []
+    bits = bits or max(20, level.count().bit_length() + 4)
     for size in range(ORDER, 0, -1):
         bucket = F.shiftrightunsigned(F.xxhash64("gram"), 64 - bits)
         levels.append(level.groupBy("lang", F.lit(size).alias("size"), bucket.alias("bucket"))
@@ -159,7 +161,7 @@ def train(docs: DataFrame, bits: int = 20) -> Model:
     if not langs:
         return model
     own = identify(docs.select("text", "lang").dropna(), model).where("lang = lang_pred")
-    reached = own.groupBy("lang").agg(F.max("cross_entropy")).collect()
+    reached = own.groupBy("lang").agg(F.percentile_approx("cross_entropy", 0.999, 100_000)).collect()
     return model._replace(limits={r[0]: 1.1 * r[1] for r in reached})
 
 
