@@ -23,6 +23,10 @@ def _flatten(links: DataFrame) -> DataFrame:
     return siblings.union(smallest).distinct()
 
 
+#: Links that one task and file hold, at least.
+LINKS_A_FILE = 20_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, component_id)``: the smallest id reachable from every id that ``links`` (a, b) names.
 
@@ -41,6 +45,7 @@ def components(links: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
-        current = _flatten(_towards_smallest(current)).checkpoint()
+        # Few links make few files, however many partitions the session has for large tables.
+        current = _flatten(_towards_smallest(current)).coalesce(state[0] // LINKS_A_FILE + 2).checkpoint()
     roots = current.select(F.col("b").alias("id")).distinct()
     return current.toDF("id", "component_id").union(roots.select("id", F.col("id").alias("component_id")))
