@@ -19,9 +19,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep the first of all lines that are equal or nearly so.
 
     Repeats under 32 characters stay: headings, list items, brackets and short
-    answers recur in unrelated texts, which would have gaps without them.
+    answers recur in unrelated texts, which would have gaps without them. A
+    document with four fifths of its text in earlier lines is a near copy and
+    goes whole, rather than leave a fragment that resembles nothing.
     """
-    return line_join.without_duplicates(docs, shortest=32)
+    return line_join.without_duplicates(docs, shortest=32, copied=0.8)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
