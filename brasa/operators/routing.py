@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brasa.operators.movements import code_names, dedupe_movements, is_blank, live, status_names
 from brasa.params import CASE_STATE_CODE, EXCLUDED_SENDERS, NO_MUNICIPALITY, WATCHED_AREAS
-from brasa.session import ensure_checkpointing
+from brasa.session import fresh_work_dir
 
 REPORT_COLUMNS: list[tuple[str, str]] = [
     # (column name, export label); the labels are the report's published headers.
@@ -246,11 +246,13 @@ def case_milestones(movements: DataFrame, watched: Sequence[str] = WATCHED_AREAS
         F.when(inside, F.struct(F.lit("in").alias("role"), F.col("area_usuario_destino_id").alias("area_id"))),
         F.when(leaves, F.struct(F.lit("out").alias("role"), F.col("area_usuario_inicio_id").alias("area_id"))),
         F.when(F.col("excluido") == 0, F.struct(F.lit("live").alias("role"), F.lit(None).cast("string").alias("area_id")))))
-    # At most two rows per watched area and one more remain of a case, whatever its share of the log.
+    # At most two rows per watched area and one more remain of a case, whatever its share of the log. Each role keeps
+    # only the end that it needs, which halves what is shuffled.
+    alive = F.col("r.role") == "live"
     ends = (movements.where(~is_blank(F.col("processo_id"))).withColumn("r", F.explode(roles))
             .groupBy("processo_id", "r").agg(
-                F.min(F.struct(_first_key().alias("k"), F.col("usuario_destino_id").alias("u"))).alias("first"),
-                F.max(_newest_key()).alias("last")))
+                F.min(F.when(~alive, F.struct(_first_key().alias("k"), F.col("usuario_destino_id").alias("u")))).alias("first"),
+                F.max(F.when(alive, _newest_key())).alias("last")))
     entry = F.struct(F.col("first.k.t").alias("data_hora"), F.col("r.area_id").alias("area_id"),
                      F.col("first.u").alias("usuario_id"))
     arrived = (F.col("r.role") == "in") & F.col("first.k.has_time")
@@ -295,9 +297,11 @@ def case_routing_report(movements: DataFrame, processo: DataFrame, bridge: DataF
     The log is read twice: once for what happened to each case in the watched
     areas, and once for the current and previous movements of those cases.
     """
-    # Written once, since the second pass and the report both need them.
-    ensure_checkpointing(movements.sparkSession)
-    milestones = case_milestones(movements, watched).checkpoint()
+    # Written once, since the second pass and the report both need them. Parquet takes a fraction of a checkpoint's space.
+    spark, path = movements.sparkSession, fresh_work_dir(movements.sparkSession, "milestones")
+    found = case_milestones(movements, watched)
+    found.write.parquet(path)
+    milestones = spark.read.schema(found.schema).parquet(path)
     latest = latest_movements(movements, milestones.select("processo_id", "newest_id"), area, excluded)
     cases = processo.select(
         "processo_id", F.col("numero").alias("case_number"), F.col("descricao").alias("description"),

@@ -38,7 +38,7 @@ def report_run(spark: SparkSession, base_dir: str, export_dir: str, run_time: _d
     """
     use_utc(spark)
     t = Tables(spark, base_dir)
-    name = export_snapshot(_report(t, t.movimento_processo, watched, excluded), export_dir, run_time)
+    name = export_snapshot(_report(t, t.movimento_processo, watched, excluded, ordered=False), export_dir, run_time)
     retain_snapshots(spark, export_dir, run_time, own)
     return name
 

@@ -45,19 +45,23 @@ def _field(value: Column, kind: str) -> Column:
     return F.when(text.rlike('[;"\\r\\n]'), quoted).otherwise(text)
 
 
+def _ordered_records(report: DataFrame) -> DataFrame:
+    """``record``: the header, then a record for each row by case and text, sorted across partitions."""
+    kinds = dict(report.dtypes)
+    rows = report.select(F.lit(1).alias("part"), F.col("case_id").alias("key"), F.concat_ws(
+        ";", *[_field(F.col(name), kinds[name]) for name, _ in REPORT_COLUMNS]).alias("record"))
+    header = report.sparkSession.createDataFrame([(0, "", ";".join(label for _, label in REPORT_COLUMNS))],
+                                                 "part int, key string, record string")
+    return header.unionByName(rows).orderBy("part", "key", "record").select("record")
+
+
 def csv_records(report: DataFrame) -> DataFrame:
     """``(position, record)``: the header, then a record for each row by case and text, as one CSV file has them.
 
     The result is checkpointed in this order, so writing it keeps the order across files.
     """
     ensure_checkpointing(report.sparkSession)
-    kinds = dict(report.dtypes)
-    rows = report.select(F.lit(1).alias("part"), F.col("case_id").alias("key"), F.concat_ws(
-        ";", *[_field(F.col(name), kinds[name]) for name, _ in REPORT_COLUMNS]).alias("record"))
-    header = report.sparkSession.createDataFrame([(0, "", ";".join(label for _, label in REPORT_COLUMNS))],
-                                                 "part int, key string, record string")
-    ordered = (header.unionByName(rows).orderBy("part", "key", "record")
-               .select(F.monotonically_increasing_id().alias("at"), "record").checkpoint())
+    ordered = _ordered_records(report).select(F.monotonically_increasing_id().alias("at"), "record").checkpoint()
     piece = F.shiftright("at", ROW_BITS)
     # One row for each partition, so a single task can add them up.
     before = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +77,7 @@ def _log(spark: SparkSession, export_dir: str, rows: list[tuple]) -> None:
 
 
 def write_snapshot(records: DataFrame, export_dir: str, run_time: _dt.datetime) -> str:
-    """Write the result of :func:`csv_records` as the snapshot of ``run_time``; returns its stamp."""
+    """Write column ``record``, in the order of its rows, as the snapshot of ``run_time``; returns its stamp."""
     name = stamp(run_time)
     records.select("record").write.mode("errorifexists").option("lineSep", "\n").text(f"{export_dir}/snapshot={name}")
     _log(records.sparkSession, export_dir, [(name, "created", run_time)])
@@ -81,8 +85,11 @@ def write_snapshot(records: DataFrame, export_dir: str, run_time: _dt.datetime)
 
 
 def export_snapshot(report: DataFrame, export_dir: str, run_time: _dt.datetime) -> str:
-    """Write one snapshot of the report stamped with ``run_time``; returns its stamp."""
-    return write_snapshot(csv_records(report), export_dir, run_time)
+    """Write one snapshot of the report stamped with ``run_time``; returns its stamp.
+
+    The sorted records go straight to the files, without a stored copy.
+    """
+    return write_snapshot(_ordered_records(report), export_dir, run_time)
 
 
 def snapshot_log(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Report export, retention, incremental refresh and lenient id comparison."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -52,6 +53,17 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert record == '000000000007;;;;;" a;b ""c""\nd ";2025-01-02 03:04:05' + ";" * 18 + "\n"
 
 
+def test_snapshot_is_written_without_a_stored_copy(spark, sf, tmp_path):
+    report = case_jobs.case_routing_report(spark, sf)
+    stored = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {p for p in stored.rglob("*") if "rdd-" in p.name}
+    name = report_csv.export_snapshot(report, str(tmp_path), dt.datetime(2025, 1, 2))
+    assert {p for p in stored.rglob("*") if "rdd-" in p.name} <= before
+    written = b"".join(p.read_bytes() for p in sorted(tmp_path.glob(f"snapshot={name}/part-*"))).decode()
+    records = report_csv.csv_records(report).orderBy("position").collect()
+    assert written == "".join(r.record + "\n" for r in records)
+
+
 def test_csv_export_numbers_its_records_in_order(spark, sf, tmp_path):
     run = dt.datetime(2025, 1, 31, 9, 5)
     out = report_jobs.report_csv_export(spark, sf, str(tmp_path), run).orderBy("position").collect()
