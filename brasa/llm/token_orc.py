@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brasa.llm.texts import add_columns
-from brasa.llm.tokens import Encoder, Vocabulary
+from brasa.llm.tokens import Vocabulary, shared_encoder
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: Vocabulary, stripe_bytes: int = 64 << 20) -> None:
@@ -24,7 +24,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: Vocabulary, stripe_byte
     groups by ``doc_id``. The path must not exist.
     """
     def prepare():
-        encoder, before = Encoder(vocabulary), 0
+        encoder, before = shared_encoder(vocabulary), 0
 
         def encoded(texts: pa.Array) -> list[pa.Array]:
             nonlocal before

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -69,3 +70,9 @@ class Encoder(dict):
         """Ids of each text with the end id; null counts as empty."""
         end = np.uint32(self.vocabulary.end).tobytes()
         return [self.encode(text or "") + end for text in texts.to_pylist()]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: Vocabulary) -> Encoder:
+    """The encoder of this process: tasks that run in it one after another share what it remembers."""
+    return Encoder(vocabulary)

@@ -12,7 +12,7 @@ import pytest
 
 from brasa.llm.byte_bpe import TreeEncoder
 from brasa.llm.repetition import measure, shared_prefixes
-from brasa.llm.tokens import Encoder, Vocabulary
+from brasa.llm.tokens import Encoder, Vocabulary, shared_encoder
 
 ODD_LETTERS = "ab'srelvt  \n\t\r1²é\xa0\x1c\x85!.世ı́"
 
@@ -59,3 +59,11 @@ def test_piecewise_ids_equal_library(name, spaced):
     for text in ["<|endoftext|> a", "It'S I'LL 'sword ß µ ÀÉ", *odd_texts(2000)]:
         ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == array("I", ids).tobytes()
+
+
+def test_tasks_of_a_process_share_an_encoder():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    first = shared_encoder(Vocabulary.load(path, False, 1))
+    first.encode("remembered")
+    assert "remembered" in shared_encoder(Vocabulary.load(path, False, 1))
+    assert shared_encoder(Vocabulary.load(path, False, 2)).vocabulary.end == 2
