@@ -52,19 +52,21 @@ def n_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, grams, np.bincount(text[symbols != GAP], minlength=len(texts))
 
 
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(lang, gram, n)`` of each block of (text, lang). Small blocks, since each letter takes dozens of bytes meanwhile."""
+    for block in blocks(batches):
+        text, grams, _ = n_grams(block["text"])
+        langs = block["lang"].dictionary_encode()
+        own = langs.indices.to_numpy()[text]
+        for k, lang in enumerate(langs.dictionary.to_pylist()):
+            gram, n = np.unique(grams[own == k], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(lang, pa.string()), gram.size), pa.array(gram.view(np.int64)), pa.array(n)],
+                ["lang", "gram", "n"])
+
+
 def count_n_grams(docs: DataFrame) -> DataFrame:
     """``(lang, gram, n)`` over all texts of ``docs`` (text, lang), summed in each task before the shuffle."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, size=8 << 20):
-            text, grams, _ = n_grams(block["text"])
-            langs = block["lang"].dictionary_encode()
-            own = langs.indices.to_numpy()[text]
-            for k, lang in enumerate(langs.dictionary.to_pylist()):
-                gram, n = np.unique(grams[own == k], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(pa.scalar(lang, pa.string()), gram.size), pa.array(gram.view(np.int64)), pa.array(n)],
-                    ["lang", "gram", "n"])
-
     rows = docs.select("text", "lang").dropna().mapInArrow(counted, "lang string, gram long, n long")
     return rows.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
